@@ -21,3 +21,41 @@ def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) ->
     return (spark.read.option("recursiveFileLookup", str(recursive).lower())
             .text(path)
             .select(F.input_file_name().alias("file"), F.col("value").alias("line")))
+
+
+# Microsecond timestamps with offset; Spark's default text format keeps milliseconds only.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV options that keep values byte for byte: no white-space trimming, quotes
+# around values that need them, and empty strings distinct from NULL.
+CSV_OPTIONS = {
+    "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "multiLine": "true",
+}
+JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
+FORMATS = ("csv", "json", "parquet")
+
+
+def write_files(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headerless CSV, JSON lines or Parquet under ``path``."""
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}")
+    writer = df.write.mode(mode)
+    options = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}.get(fmt, {})
+    writer.options(**options).format(fmt).save(path)
+
+
+def read_files(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
+    """Read what :func:`write_files` wrote; CSV and JSON take ``schema``."""
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}")
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    elif fmt == "json":
+        reader = reader.options(**JSON_OPTIONS)
+    if schema is not None and fmt != "parquet":
+        reader = reader.schema(schema)
+    return reader.load(path)

@@ -2,8 +2,8 @@
 
 Reads are lazy and partitioned (one connection per slice); writes batch
 their inserts with one connection per partition. String columns are
-created as VARCHAR so that every database, Derby included, can compare
-and store them (Spark's default for Derby would be CLOB).
+created as VARCHAR, except on Derby, where Spark binds NULL strings as CLOB
+and Derby refuses those in VARCHAR columns; Derby keeps Spark's CLOB.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class Database:
             raise ValueError(f"mode must be one of {SAVE_MODES}")
         strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
         writer = df.write.mode(mode).option("truncate", "true")
-        if strings:
+        if strings and not self.url.startswith("jdbc:derby:"):
             writer = writer.option("createTableColumnTypes",
                                    ", ".join(f"{c} VARCHAR({varchar})" for c in strings))
         writer.jdbc(self.url, table, properties=self.properties)

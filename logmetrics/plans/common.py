@@ -22,11 +22,41 @@ def orders(spark: SparkSession, folder: str) -> parse.Parsed:
     return parse.order_log_table(read_table(spark, folder, "order_messages"))
 
 
+_INDEXES: dict[tuple, RangeIndex] = {}
+
+
 def rule_index(spark: SparkSession, folder: str, bits: int = DEFAULT_BITS,
-               materialize: bool = False) -> RangeIndex:
-    """The narrowest-rule segment index of ``<folder>/ip_rules``."""
-    path = run_folder(spark, "rule_segments") if materialize else None
-    return RangeIndex.build(rules(spark, folder).rows, bits=bits, path=path)
+               materialize: bool = True) -> RangeIndex:
+    """The narrowest-rule segment index of ``<folder>/ip_rules``.
+
+    The rules are parsed, validated and resolved once per application and
+    set of rule files: the segments are written to the shared folder and
+    every later job of the session reads them back instead of resolving
+    the rule file again. ``materialize=False`` skips the cache and the write.
+    """
+    raw = read_table(spark, folder, "ip_rules")
+    if not materialize:
+        return RangeIndex.build(parse.ip_range_table(raw).rows, bits=bits)
+    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())), bits)
+    if key not in _INDEXES:
+        _INDEXES[key] = RangeIndex.build(valid_rules(spark, folder), bits=bits,
+                                         path=run_folder(spark, "rule_segments"))
+    return _INDEXES[key]
+
+
+_RULES: dict[tuple, str] = {}
+
+
+def valid_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid, distinct rules of ``<folder>/ip_rules``, parsed once per
+    application and written to the shared folder for reuse."""
+    raw = read_table(spark, folder, "ip_rules")
+    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())))
+    if key not in _RULES:
+        path = run_folder(spark, "rules")
+        parse.ip_range_table(raw).rows.write.parquet(path)
+        _RULES[key] = path
+    return spark.read.parquet(_RULES[key])
 
 
 def quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> str:

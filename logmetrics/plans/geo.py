@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logmetrics.functions import ipv4_from_number
 from logmetrics.operators import ranges
 from logmetrics.operators.ranking import top_k, top_n_per_group
-from logmetrics.plans.common import access_lines, quarantine, rule_index, rules
+from logmetrics.plans.common import access_lines, quarantine, rule_index, rules, valid_rules
 from logmetrics.session import run_folder
 from logmetrics.sources.jdbc import Database, session_database
 
@@ -72,7 +72,7 @@ def province_visits_to_database(spark: SparkSession, folder: str,
 def province_visits_range_join(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of (line, containing rule) per province; uncovered lines dropped."""
     lines = access_lines(spark, folder).rows.select("ip_num")
-    rule_rows = rules(spark, folder).rows.select("lo", "hi", "province")
+    rule_rows = valid_rules(spark, folder).select("lo", "hi", "province")
     small = ranges.measured_broadcast(ranges.bucketize(rule_rows))
     pairs = ranges.range_join(lines, rule_rows, broadcast_intervals=small)
     return pairs.groupBy("province").agg(F.count(F.lit(1)).alias("n"))
@@ -148,7 +148,7 @@ def ip_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     earlier rule, so the pairs come from a range join of rule starts
     against rule intervals, without comparing rules that cannot overlap.
     """
-    r = rules(spark, folder).rows
+    r = valid_rules(spark, folder)
     order_key = F.struct(F.col("lo"), F.col("hi"), F.col("province"), F.col("city"))
     a = r.select(*[F.col(c).alias(f"{c}_a") for c in ("lo", "hi", "province", "city")],
                  order_key.alias("key_a"))

@@ -63,7 +63,7 @@ def stream_province_visits(spark: SparkSession, folder: str) -> DataFrame:
     starts; invalid lines are quarantined by a second query on the same source.
     """
     base = run_folder(spark, "streams/province_visits")
-    index = rule_index(spark, folder, materialize=True)
+    index = rule_index(spark, folder)
     parsed = parse.access_log_table(jobs.table_stream(spark, folder, "access_log"))
     store = BatchFolderStore(f"{base}/store")
     totals = jobs.start(jobs.province_totals(parsed.rows, index), f"{base}/checkpoint", store=store)

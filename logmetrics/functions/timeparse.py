@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 # Access log stamp: yyyyMMddHHmmss followed by nine fraction digits (UTC).
 ACCESS_STAMP_SHAPE = r"^[0-9]{23}\z"
 # Game log time: Y年M月D日,<weekday>,h:m:s with one- or two-digit fields.
+GAME_PATTERN = "yyyy年M月d日 H:m:s"
 GAME_TIME_SHAPE = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日,[^,]*,[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
-def _clock_ok(h: Column, m: Column, s: Column) -> Column:
-    return (h < 24) & (m < 60) & (s < 60)
-
-
 def access_stamp_to_ts(stamp: Column) -> Column:
     """The UTC instant of a 23-digit stamp, truncated to microseconds.
 
@@ -34,9 +31,11 @@ def game_time_to_ts(text: Column) -> Column:
     """Zone-free time of 'Y年M月D日,W,h:m:s'; the weekday W is ignored.
 
     NULL unless the text has that exact shape and names a real date and a
-    time from 00:00:00 to 23:59:59.
+    time from 00:00:00 to 23:59:59. The weekday is cut out and the rest is
+    parsed once with a strict pattern: validity is checked in UTC, which
+    has no daylight-saving gaps, and the value is taken zone-free.
     """
-    nums = F.split(F.regexp_replace(text, ",[^,]*,", " "), "[^0-9]+", -1)
-    y, mo, d, h, mi, s = [F.get(nums, i).try_cast("int") for i in range(6)]
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
-    return F.when(text.rlike(GAME_TIME_SHAPE) & _clock_ok(h, mi, s), ts)
+    plain = F.regexp_replace(text, ",[^,]*,", " ")
+    valid = F.try_to_timestamp(F.concat(plain, F.lit(" +0000")), F.lit(GAME_PATTERN + " xx"))
+    return F.when(text.rlike(GAME_TIME_SHAPE) & valid.isNotNull(),
+                  F.to_timestamp_ntz(plain, F.lit(GAME_PATTERN)))

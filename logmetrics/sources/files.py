@@ -26,9 +26,11 @@ def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) ->
 # Microsecond timestamps with offset; Spark's default text format keeps milliseconds only.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV options that keep values byte for byte: no white-space trimming, quotes
-# around values that need them, and empty strings distinct from NULL.
+# around values that need them, and NULL written as \N so that it stays
+# distinct from the empty string (written as "").
 CSV_OPTIONS = {
     "header": "false",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,

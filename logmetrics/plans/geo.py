@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,20 +81,35 @@ def province_visits_range_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_province_function(spark: SparkSession, index: ranges.RangeIndex,
-                               name: str = "ip_province", view: str = "ip_rule_segments",
-                               default: str = "unknown") -> None:
+                               name: str = "ip_province", default: str = "unknown") -> None:
     """Register ``name(ip_num BIGINT) -> STRING`` as a SQL function.
 
-    The function is a SQL scalar function over the segment view, so calls
-    are decorrelated into the same bucketed join the DataFrame lookup uses,
-    with no Python in the plan.
+    The resolved segments are disjoint, so sorted by start they answer a
+    lookup by binary search. They are shipped once per executor as a
+    broadcast variable, only when the index's size check allows
+    broadcasting; the function is an Arrow-batched pandas UDF that looks up
+    a whole batch of addresses with one ``numpy.searchsorted``. (A SQL
+    function with a correlated subquery would be planned as a nested-loop
+    join of every address with every segment.)
     """
-    index.segments.createOrReplaceTempView(view)
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip BIGINT) RETURNS STRING
-        RETURN coalesce((SELECT max(s.province) FROM {view} s
-                         WHERE s.bucket = shiftright(ip, {index.bits})
-                           AND ip BETWEEN s.seg_lo AND s.seg_hi), '{default}')""")
+    if not index.broadcast:
+        raise ValueError(f"{index.rows} rule segments are too large for a SQL function; "
+                         "use logmetrics.operators.ranges.lookup")
+    seg = index.segments.select("seg_lo", "seg_hi", "province").orderBy("seg_lo").toPandas()
+    arrays = (seg["seg_lo"].to_numpy(np.int64), seg["seg_hi"].to_numpy(np.int64),
+              seg["province"].to_numpy(object))
+    shipped = spark.sparkContext.broadcast(arrays)
+
+    def province_of(ip: pd.Series) -> pd.Series:
+        lo, hi, provinces = shipped.value
+        values = ip.fillna(-1).to_numpy(np.int64)
+        pos = np.searchsorted(lo, values, side="right") - 1
+        safe = pos.clip(0, max(len(lo) - 1, 0))
+        hit = (pos >= 0) & (len(lo) > 0) & (values <= (hi[safe] if len(hi) else values - 1))
+        out = np.where(hit, provinces[safe] if len(provinces) else default, default)
+        return pd.Series(out, dtype=object).where(ip.notna(), None)
+
+    spark.udf.register(name, F.pandas_udf(province_of, "string"))
 
 
 def province_visits_sql_function(spark: SparkSession, folder: str) -> DataFrame:

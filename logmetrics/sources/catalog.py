@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def save_table(df: DataFrame, name: str) -> None:
+def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Save ``df`` as a permanent table of the current namespace, replacing it.
 
-    Works on the built-in catalog and on a Hive metastore alike.
+    With ``path`` the table's data lives there (an external table), which
+    lets a table be replaced even when a catalog that forgets tables on
+    restart left its old managed folder behind. Works on the built-in
+    catalog and on a Hive metastore alike.
     """
-    df.write.mode("overwrite").saveAsTable(name)
+    writer = df.write.mode("overwrite")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
 def list_tables(spark: SparkSession) -> DataFrame:

@@ -128,8 +128,9 @@ def test_files_round_trip_keep_values(spark, scratch):
         assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect()), fmt
 
 
-def test_catalog_lists_saved_tables(spark):
-    catalog.save_table(spark.createDataFrame([(1,)], "x int"), "catalog_probe")
+def test_catalog_lists_saved_tables(spark, scratch):
+    catalog.save_table(spark.createDataFrame([(1,)], "x int"), "catalog_probe", f"{scratch}/t1")
+    catalog.save_table(spark.createDataFrame([(1,)], "x int"), "catalog_probe", f"{scratch}/t2")
     listed = {r["table_name"]: r["is_temporary"] for r in catalog.list_tables(spark).collect()}
     assert listed["catalog_probe"] is False
     assert spark.table("catalog_probe").count() == 1

@@ -131,14 +131,16 @@ def game_event_times(lines: DataFrame) -> DataFrame:
             .select("file", F.get(f, 0).alias("event_type"), ts.alias("ts")))
 
 
-def order_log_table(messages: DataFrame, deduplicate: bool = True) -> Parsed:
+def order_log_table(messages: DataFrame, deduplicate: bool = True,
+                    keep_text: bool = False) -> Parsed:
     """Order messages ``user ip category product price`` to typed orders.
 
     Input: topic, partition, offset, key, value (binary), timestamp. A message
     delivered twice (same topic, partition, offset) yields one order. Values
     must be valid UTF-8 with exactly five single-space-separated fields, a
     valid address and a price with at most two fraction digits; the price is
-    kept as an exact decimal(18,2), negatives included.
+    kept as an exact decimal(18,2), negatives included. ``keep_text`` adds
+    the decoded value unchanged as ``text``.
     """
     text = F.col("value").cast("string")
     df = messages.select("topic", "partition", "offset", "value", "timestamp",
@@ -157,6 +159,8 @@ def order_log_table(messages: DataFrame, deduplicate: bool = True) -> Parsed:
             F.get(f, 0).alias("user"), ip.alias("ip"), ipv4_to_number(ip).alias("ip_num"),
             F.get(f, 2).alias("category"), F.get(f, 3).alias("product"),
             price_to_decimal(price).alias("price"), F.col("timestamp").alias("ts")]
+    if keep_text:
+        cols.append(F.col("_text").alias("text"))
     parsed = _split_by_reason(df, reason, cols,
                               ["topic", "partition", "offset", "value"])
     if not deduplicate:

@@ -108,17 +108,14 @@ def topic_message_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_publish(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
-    """Valid orders published keyed by user; returns the published (key, value)."""
-    rows = parse.order_log_table(read_table(spark, folder, "order_messages")).rows
-    msgs = read_table(spark, folder, "order_messages").select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("value"))
-    published = rows.select("topic", "partition", "offset", F.col("user").alias("key")).join(
-        msgs.dropDuplicates(["topic", "partition", "offset"]), ["topic", "partition", "offset"])
+    """Valid orders published keyed by user, with the original message text
+    as value; returns the published (key, value)."""
+    rows = parse.order_log_table(read_table(spark, folder, "order_messages"), keep_text=True).rows
     path = run_folder(spark, "topics/orders_by_user")
-    publish_to_folder(published.select("key", "value"), path, partitions)
+    publish_to_folder(rows.select(F.col("user").alias("key"), F.col("text").alias("value")),
+                      path, partitions)
     return read_folder_topic(spark, path).select("key", "value")
 
-
 ORDER_COLUMNS = ["topic", "partition", "offset", "user", "ip", "ip_num", "category",
                  "product", "price", "ts"]
 

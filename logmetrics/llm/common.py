@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_columns(*used: str):
+    """For functions that return some of the rows of their first argument.
+
+    Inside the function, columns other than ``used`` have neutral names, so
+    they cannot clash with names that it adds; outside, nothing changes.
+    """
+    def wrap(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(fn)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            inner = [c if c in used else f"_extra_{i}" for i, c in enumerate(docs.columns)]
+            return fn(docs.toDF(*inner), *args, **options).select(*inner).toDF(*docs.columns)
+        return run
+    return wrap
+
+
 def workers_find_package(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library, wherever the caller found it."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_ROOT)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import per_text, stored, workers_find_package
+from logmetrics.llm.common import keeps_columns, per_text, stored, workers_find_package
 from logmetrics.llm.components import connected_components
 from logmetrics.sources import read_table
 
@@ -206,6 +206,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@keeps_columns("doc_id", "text")
 def keep_one_per_group(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, columns unchanged.
 

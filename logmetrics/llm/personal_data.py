@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.llm.boosting import BoostedTrees, fit_boosted_trees
-from logmetrics.llm.common import per_text
+from logmetrics.llm.common import keeps_columns, per_text
 from logmetrics.sources import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -233,6 +233,7 @@ def redacted(text: str, model: BoostedTrees, thresholds: tuple[float, ...]) -> s
     return "".join([*parts, text[end:]]) if parts else text
 
 
+@keeps_columns("text", "n_chars")
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced in ``text`` and ``n_chars`` brought up to date
     where the text changed. Null texts stay null; all rows stay."""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import SPACES, let, split_text_words, stored, text_or_empty
+from logmetrics.llm.common import SPACES, keeps_columns, let, split_text_words, stored, text_or_empty
 from logmetrics.operators.ranges import measured_broadcast
 from logmetrics.sources import read_table
 
@@ -220,13 +220,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "_m.n_repeat_words", F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"))
 
 
+@keeps_columns("doc_id", "text", "lang")
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their columns unchanged.
 
-    Texts are measured once: the measured documents are written to the shared
-    folder, the cutoffs come from the small columns of that copy, and the
-    verdict filters it.
+    Only the measures are stored for fitting the cutoffs; texts are measured
+    again for the verdict, which costs less than a second copy of them.
     """
-    measured = stored(measure(docs), "measured_documents")
-    cutoffs = stored(certified_cutoffs(measured.select("doc_id", "lang", "_m"), labels), "quality_cutoffs")
-    return judge(measured, cutoffs).where("_kept").select(*[measured[c] for c in docs.columns])
+    measured = stored(measure(docs).select("doc_id", "lang", "_m"), "quality_measures")
+    cutoffs = stored(certified_cutoffs(measured, labels), "quality_cutoffs")
+    return judge(measure(docs), cutoffs).where("_kept").select(*docs.columns)

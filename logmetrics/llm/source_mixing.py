@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import let, stored, text_or_empty
+from logmetrics.llm.common import keeps_columns, let, stored, text_or_empty
 from logmetrics.sources import read_table
 
 BUCKETS = 4096
@@ -77,7 +77,7 @@ def posterior(text: Column, classifier: dict[str, list[float]], evidence: int =
         return let(logs, lambda x: let(F.transform(x, lambda v: F.exp(v - F.array_max(x))), lambda e: F.transform(
             e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda total, u: total + u))))
 
-    return let(_word_buckets(text), softmax)
+    return let(_word_buckets(text), softmax) if classifier else F.array().cast("array<double>")
 
 
 def membership(docs: DataFrame, classifier: dict[str, list[float]]) -> DataFrame:
@@ -111,8 +111,8 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float]
         return [float(x or 0) for x in row]
 
     prices = [0.0] * len(domains)
-    now = tokens_at(prices)
-    if not domains or sum(now) == 0:
+    now = tokens_at(prices) if domains else []
+    if sum(now) == 0:
         return F.lit(1.0)
     present = sum(now)
     weights = [targets.get(d, 0.0) for d in domains] if targets else [(n / present) ** 0.7 for n in now]
@@ -153,6 +153,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_tokens").cast("bigint").alias("n_tokens"), rate.alias("rate"), copies(rate, F.col("_key")).alias("copies"))
 
 
+@keeps_columns("doc_id", "text", "lang")
 def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` in the proportions of the mix, columns unchanged.
 
@@ -160,13 +161,13 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and the total grows until the largest domain needs no cut.
     """
     classifier = _classified(docs, labels)
-    members = stored(membership(docs, classifier).withColumn("_key", F.xxhash64("doc_id", "text")),
-                     "member_documents")
+    # Only the small columns are stored; texts are read again for the result.
+    members = stored(membership(docs, classifier).select("_tokens", "_p"), "members")
     tokens = members.agg(*[F.sum(F.col("_tokens") * F.get("_p", i)) for i in range(len(classifier))]).first() \
         if classifier else []
     present = {d: float(n or 0) for d, n in zip(classifier, tokens)}
     weights = {d: (n / max(sum(present.values()), 1)) ** 0.7 for d, n in present.items()}
     total = max((present[d] / w * sum(weights.values()) for d, w in weights.items() if w), default=None)
     rate = fit_rates(members, list(classifier), weights, total, least_rate=1.0)
-    times = F.sequence(F.lit(1), copies(rate, F.col("_key")))
-    return members.select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")
+    times = F.sequence(F.lit(1), copies(rate, F.xxhash64("doc_id", "text")))
+    return membership(docs, classifier).select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")

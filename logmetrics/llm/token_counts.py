@@ -57,7 +57,9 @@ def count_tokens(docs: DataFrame, cache: str, model: str | None = None) -> DataF
     def count(batch: list[str]) -> list[int]:
         return [len(ids) for ids in piece_processor(path).encode(batch, num_threads=1)]
 
-    (misses.select("digest", per_text(misses, count, "bigint").alias("n_tokens"), F.lit(version).alias("tokenizer"))
+    counts = misses.select("digest", per_text(misses, count, "bigint").alias("n_tokens"))
+    # Repeated rows share id and content, so several may have come through.
+    (counts.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")).withColumn("tokenizer", F.lit(version))
      .write.mode("append").parquet(cache))
     return seen.join(_cached(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
 

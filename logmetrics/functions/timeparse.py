@@ -39,3 +39,18 @@ def game_time_to_ts(text: Column) -> Column:
     valid = F.try_to_timestamp(F.concat(plain, F.lit(" +0000")), F.lit(GAME_PATTERN + " xx"))
     return F.when(text.rlike(GAME_TIME_SHAPE) & valid.isNotNull(),
                   F.to_timestamp_ntz(plain, F.lit(GAME_PATTERN)))
+
+
+def _floor_micros(ts: Column, unit: int) -> Column:
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(unit))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour that holds an instant, whatever the session time zone."""
+    return F.timestamp_micros(_floor_micros(ts, 3_600_000_000))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date((_floor_micros(ts, 86_400_000_000) / 86_400_000_000).cast("int"))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logmetrics.session import run_folder
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,30 +32,41 @@ def with_positions(df: DataFrame, order: list[str | Column],
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` (within each group, if given).
 
-    Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``.
-    Give a total order (end with unique columns) for a deterministic result.
+    Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``;
+    NULL is a group like any other. Give a total order (end with unique
+    columns) for a deterministic result.
+
+    The sorted rows are written to the shared folder with their partition and
+    row index, and both the counts and the result are read from that copy.
+    Range partitioning samples its boundaries anew whenever it runs, so a
+    second evaluation could place rows differently.
     """
     groups = list(groups or [])
-    order_cols = [_as_col(c) for c in order]
-    keys = [F.col(g).asc_nulls_first() for g in groups] + order_cols
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [_as_col(c) for c in order]
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", _INDEX_BITS))
-              .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _INDEX_BITS) - 1)))
-    stats = tagged.groupBy("_pid", *groups).agg(
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    path = run_folder(spark, "positions")
+    tagged.write.parquet(path)
+    rows = (spark.read.schema(tagged.schema).parquet(path)
+            .withColumn("_pid", F.shiftright("_mid", _INDEX_BITS))
+            .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _INDEX_BITS) - 1)))
+    stats = rows.groupBy("_pid", *groups).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    stats = stats.drop("_cnt")
+    stats = stats.select(F.col("_pid").alias("_spid"), "_first", "_before",
+                         *[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)])
     if not groups:
         # One row per partition: bounded by the partition count.
         stats = F.broadcast(stats)
-    joined = tagged.join(stats, ["_pid", *groups], "inner") if groups else \
-        tagged.join(stats, "_pid", "inner")
-    return (joined.withColumn(name, (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int"))
-            .drop("_mid", "_pid", "_idx", "_first", "_before"))
+    same = F.col("_pid") == F.col("_spid")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_s{i}"))
+    position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")
+    return rows.join(stats, same).select(*[F.col(c) for c in df.columns], position.alias(name))
 
 
 def top_n_per_group(df: DataFrame, groups: list[str], order: list[str | Column],

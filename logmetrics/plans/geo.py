@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.functions import ipv4_from_number
+from logmetrics.functions import ipv4_from_number, utc_day, utc_hour
 from logmetrics.operators import ranges
 from logmetrics.operators.ranking import top_k, top_n_per_group
-from logmetrics.plans.common import access_lines, quarantine, rule_index, rules, valid_rules
+from logmetrics.plans.common import access_lines, quarantine, rule_index, rules, valid_rules, written
 from logmetrics.session import run_folder
 from logmetrics.sources.jdbc import Database, session_database
 
@@ -66,7 +66,7 @@ def province_visits_to_database(spark: SparkSession, folder: str,
                                 table: str = "province_visits") -> DataFrame:
     """Visits per province, appended to a database table (one copy per run)."""
     db = database or session_database(spark)
-    counts = province_visits(spark, folder)
+    counts = written(province_visits(spark, folder), "province_visits")
     db.write(counts, table, mode="append")
     return counts
 
@@ -195,6 +195,18 @@ def province_visits_between(spark: SparkSession, folder: str,
     return _count_by_label(lines, rule_index(spark, folder))
 
 
+def province_visits_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per province and UTC hour, to spot crawler bursts.
+
+    Lines are counted per address and hour before the lookup, so a crawler's
+    many lines are labelled once an hour.
+    """
+    per_ip = access_lines(spark, folder).rows.groupBy(utc_hour(F.col("ts")).alias("hour"), "ip_num").agg(
+        F.count(F.lit(1)).alias("c"))
+    labelled = ranges.lookup(per_ip, rule_index(spark, folder), with_city=False)
+    return labelled.groupBy("hour", "province").agg(F.sum("c").cast("bigint").alias("n"))
+
+
 def top_client_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k addresses with the most lines, with their province."""
     per_ip = access_lines(spark, folder).rows.groupBy("ip_num").agg(
@@ -209,18 +221,21 @@ def ingest_access_log(lines: DataFrame, table_path: str, quarantine_path: str) -
     """Load raw access-log lines into a day-partitioned Parquet table.
 
     Valid rows go to ``table_path`` partitioned by the UTC day of their own
-    stamp (a line filed under a later day still lands on its stamp's day);
-    invalid lines go to ``quarantine_path`` with their reason. Partitions
-    are overwritten dynamically, so a rerun over the same files replaces
-    the days it covers instead of duplicating them.
+    stamp (a line filed under a later day still lands on its stamp's day) and
+    by the log folder they come from; invalid lines go to ``quarantine_path``
+    by log folder, with their reason. Partitions are overwritten dynamically,
+    so loading a log folder again replaces what it wrote before and leaves
+    the rows of other folders alone. Load the files of one folder together.
     """
     from logmetrics.operators.parse import access_log_table as parse_access
     parsed = parse_access(lines)
-    rows = parsed.rows.withColumn("day", F.to_date(F.col("ts")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
-    (parsed.rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .parquet(quarantine_path))
+    source = F.regexp_replace("file", "/[^/]*$", "").alias("log_folder")
+    rows = parsed.rows.select("*", utc_day(F.col("ts")).alias("day"), source)
+    # Rebalancing gathers a partition's rows in few files and splits large ones.
+    (rows.hint("rebalance", "day", "log_folder").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "log_folder").parquet(table_path))
+    (parsed.rejects.select("*", source).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("log_folder").parquet(quarantine_path))
 
 
 def access_log_ingest(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

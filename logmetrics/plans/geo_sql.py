@@ -102,6 +102,10 @@ SELECT province, count(*)::BIGINT AS n FROM lines JOIN labels USING (ip_num)
 WHERE ts BETWEEN TIMESTAMP '2024-03-06 00:00:00' AND TIMESTAMP '2024-03-08 00:00:00'
 GROUP BY province"""
 
+PROVINCE_VISITS_PER_HOUR_SQL = _WITH + """
+SELECT date_trunc('hour', ts) AS hour, province, count(*)::BIGINT AS n
+FROM lines JOIN labels USING (ip_num) GROUP BY ALL"""
+
 TOP_CLIENT_ADDRESSES_SQL = _WITH + """,
 per_ip AS (SELECT ip_num, count(*)::BIGINT AS n FROM lines GROUP BY ip_num),
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, ip_num) AS INTEGER) AS position,

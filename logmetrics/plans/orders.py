@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmetrics.functions import utc_day
 from logmetrics.operators import ranges
 from logmetrics.operators.aggregates import geometric_mean, register_geomean
 from logmetrics.operators.ranking import top_n_per_group, with_positions
-from logmetrics.plans.common import orders, quarantine, rule_index
+from logmetrics.plans.common import orders, quarantine, rule_index, written
 from logmetrics.sources.jdbc import Database, session_database
 
 REVENUE_TYPE = "decimal(38,2)"
@@ -37,6 +38,13 @@ def revenue_by(rows: DataFrame, key: str, value_name: str = "revenue") -> DataFr
     return rows.groupBy(key).agg(_revenue().alias(value_name), F.count(F.lit(1)).alias("n_orders"))
 
 
+def order_revenue_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders per UTC day of the order and category, for trend reports."""
+    rows = orders(spark, folder).rows
+    return rows.groupBy(utc_day(F.col("ts")).alias("day"), "category").agg(
+        _revenue().alias("revenue"), F.count(F.lit(1)).alias("n_orders"))
+
+
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category (categories compared exactly)."""
     return revenue_by(orders(spark, folder).rows, "category")
@@ -53,8 +61,8 @@ def category_ranking(spark: SparkSession, folder: str, database: Database | None
                      table: str = "category_ranking") -> DataFrame:
     """Categories by revenue, high to low, stored in a database table."""
     rev = revenue_by(orders(spark, folder).rows, "category").select("category", "revenue")
-    ranked = with_positions(rev, [F.col("revenue").desc(), F.col("category").asc()]).select(
-        "position", "category", "revenue")
+    ranked = written(with_positions(rev, [F.col("revenue").desc(), F.col("category").asc()]).select(
+        "position", "category", "revenue"), "category_ranking")
     (database or session_database(spark)).write(ranked, table, mode="overwrite")
     return ranked
 
@@ -71,7 +79,7 @@ def top_cities_per_province(spark: SparkSession, folder: str, k: int = 3,
     per_city = (labelled.where(F.col("province").isNotNull() & F.col("city").isNotNull())
                 .groupBy("province", "city").agg(_revenue().alias("revenue")))
     top = top_n_per_group(per_city, ["province"], [F.col("revenue").desc(), F.col("city").asc()], k)
-    result = top.select("province", "position", "city", "revenue")
+    result = written(top.select("province", "position", "city", "revenue"), "top_cities_per_province")
     (database or session_database(spark)).write(result, table, mode="overwrite")
     return result
 

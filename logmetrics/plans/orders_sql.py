@@ -53,6 +53,10 @@ _GEO = "WITH" + ORDERS + "," + RULES + "," + ORDER_LABELS
 ORDER_LOG_TABLE_SQL = _WITH + """
 SELECT topic, "partition", "offset", "user", ip, ip_num, category, product, price, ts FROM typed"""
 
+ORDER_REVENUE_PER_DAY_SQL = _WITH + """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, category,
+       CAST(sum(price) AS DECIMAL(38, 2)) AS revenue, count(*)::BIGINT AS n_orders FROM typed GROUP BY ALL"""
+
 ORDER_INGEST_SQL = ORDER_LOG_TABLE_SQL
 
 TOTAL_REVENUE_SQL = _WITH + """

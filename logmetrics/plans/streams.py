@@ -3,8 +3,8 @@
 Every job reads its table as a replayable file stream, keeps its totals in
 Spark's state store under a checkpoint in the shared folder, writes them to
 an idempotent store after each batch, and returns the store's content.
-Starting the same job again on the same checkpoint continues where it
-stopped.
+Starting the same job again with the same ``base`` folder continues where it
+stopped; without ``base``, a job starts anew.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def stream_batch_word_count(spark: SparkSession, folder: str, max_files_per_trig
     return store.read(spark, BATCH_COUNT_SCHEMA).select("batch", "word", "n")
 
 
-def stream_province_visits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_province_visits(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Running visits per province from access-log lines, joined to static rules.
 
     The rules are resolved, validated and written once before the stream
     starts; invalid lines are quarantined by a second query on the same source.
     """
-    base = run_folder(spark, "streams/province_visits")
+    base = base or run_folder(spark, "streams/province_visits")
     index = rule_index(spark, folder)
     parsed = parse.access_log_table(jobs.table_stream(spark, folder, "access_log"))
     store = BatchFolderStore(f"{base}/store")
@@ -75,9 +75,9 @@ def stream_province_visits(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.max_by("n", "batch_id").alias("n")))
 
 
-def stream_subject_teacher_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_subject_teacher_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Running visits per (subject, teacher) from URL lines read as a stream."""
-    base = run_folder(spark, "streams/subject_teacher_counts")
+    base = base or run_folder(spark, "streams/subject_teacher_counts")
     visits = parse.url_visits(jobs.table_stream(spark, folder, "url_log")).rows
     store = BatchFolderStore(f"{base}/store")
     _run(jobs.start(jobs.pair_totals(visits), f"{base}/checkpoint", store=store))
@@ -88,9 +88,9 @@ def stream_subject_teacher_counts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_game_events_between(spark: SparkSession, folder: str, start_date: str = "2024-03-06",
-                               end_date: str = "2024-03-08") -> DataFrame:
+                               end_date: str = "2024-03-08", base: str | None = None) -> DataFrame:
     """Running count of game events between two midnights, both inclusive."""
-    base = run_folder(spark, "streams/game_events_between")
+    base = base or run_folder(spark, "streams/game_events_between")
     events = parse.game_event_times(jobs.table_stream(spark, folder, "game_log"))
     counted = jobs.count_where(events, midnight_bounds(F.col("ts"), start_date, end_date))
     store = BatchFolderStore(f"{base}/store")
@@ -120,7 +120,8 @@ ORDER_COLUMNS = ["topic", "partition", "offset", "user", "ip", "ip_num", "catego
                  "product", "price", "ts"]
 
 
-def run_order_metrics(spark: SparkSession, messages: DataFrame, index, base: str) -> CounterStore:
+def run_order_metrics(spark: SparkSession, messages: DataFrame, index, base: str,
+                      dedup_watermark: str | None = None) -> CounterStore:
     """Run running revenue (total, per category, per province) over a message stream.
 
     ``index`` holds the rules, resolved and validated before the stream
@@ -128,7 +129,7 @@ def run_order_metrics(spark: SparkSession, messages: DataFrame, index, base: str
     when delivered twice; invalid messages are quarantined under
     ``base/quarantine`` by a second query on the same source.
     """
-    parsed = jobs.parsed_orders(messages)
+    parsed = jobs.parsed_orders(messages, dedup_watermark)
     store = CounterStore(f"{base}/store")
     metrics = jobs.start(jobs.order_metric_totals(parsed.rows, index), f"{base}/checkpoint",
                          store=store)
@@ -143,14 +144,15 @@ def order_metrics_content(spark: SparkSession, store: CounterStore) -> DataFrame
     return store.current(spark, DecimalType(38, 2))
 
 
-def run_order_ingest(spark: SparkSession, messages: DataFrame, base: str) -> BatchFolderStore:
+def run_order_ingest(spark: SparkSession, messages: DataFrame, base: str,
+                     dedup_watermark: str | None = None) -> BatchFolderStore:
     """Append valid orders of a message stream to an orders table, each message once.
 
     Duplicates are removed in the state store; each batch's new orders go
     to that batch's folder, rewritten if the batch is replayed, so the
     table never holds a message twice.
     """
-    parsed = jobs.parsed_orders(messages)
+    parsed = jobs.parsed_orders(messages, dedup_watermark)
     store = BatchFolderStore(f"{base}/orders")
     ingest = jobs.start(parsed.rows.select(*ORDER_COLUMNS), f"{base}/checkpoint", store=store,
                         mode="append")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logmetrics.functions import split_words
 from logmetrics.operators.ranges import measured_broadcast
 from logmetrics.operators.ranking import top_k
+from logmetrics.plans.common import written
 from logmetrics.session import run_folder
 from logmetrics.sources import read_table
 
@@ -44,7 +45,7 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Word frequencies, also saved as ``(word,n)`` text lines in descending n."""
-    counts = count_words(read_table(spark, folder, "word_lines"))
+    counts = written(count_words(read_table(spark, folder, "word_lines")), "word_counts")
     save_counts_as_text(counts, path or run_folder(spark, "word_count"))
     return counts
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,11 +40,23 @@ JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
 FORMATS = ("csv", "json", "parquet")
 
 
+def _escaped(df: DataFrame, mark: bool) -> DataFrame:
+    """Texts that begin with a backslash get one more in front (``mark``) or lose
+    it again, so that the text \\N is never taken for NULL."""
+    def change(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        other = F.concat(F.lit("\\"), text) if mark else F.substring(text, 2, 2147483647)
+        return F.when(text.startswith("\\"), other).otherwise(text).alias(name)
+    return df.select(*[change(c) if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes])
+
+
 def write_files(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headerless CSV, JSON lines or Parquet under ``path``."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     writer = df.write.mode(mode)
+    if fmt == "csv":
+        writer = _escaped(df, mark=True).write.mode(mode)
     options = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}.get(fmt, {})
     writer.options(**options).format(fmt).save(path)
 
@@ -60,4 +72,5 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFra
         reader = reader.options(**JSON_OPTIONS)
     if schema is not None and fmt != "parquet":
         reader = reader.schema(schema)
-    return reader.load(path)
+    rows = reader.load(path)
+    return _escaped(rows, mark=False) if fmt == "csv" else rows

@@ -1,9 +1,8 @@
 """Relational databases over JDBC.
 
 Reads are lazy and partitioned (one connection per slice); writes batch
-their inserts with one connection per partition. String columns are
-created as VARCHAR, except on Derby, where Spark binds NULL strings as CLOB
-and Derby refuses those in VARCHAR columns; Derby keeps Spark's CLOB.
+their inserts with one connection per partition. Spark chooses the column
+types that suit the database, so text of any length fits.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from logmetrics.session import shared_root
 
@@ -31,9 +29,23 @@ class Database:
     url: str
     properties: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The whole table, read lazily through one connection."""
-        return spark.read.jdbc(self.url, table, properties=self.properties)
+    def read(self, spark: SparkSession, table: str, key: str | None = None, slices: int = 8) -> DataFrame:
+        """The whole table, read lazily.
+
+        With an integer column ``key``, ``slices`` connections read it in
+        parallel, between the smallest and the largest key; rows without a
+        key come with the first slice. Otherwise one connection reads it all.
+        """
+        if key is None:
+            return spark.read.jdbc(self.url, table, properties=self.properties)
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        column = f"{quote}{key}{quote}"
+        ends = spark.read.jdbc(self.url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) ends",
+                               properties=self.properties).first()
+        if ends[0] is None:
+            return self.read(spark, table)
+        return spark.read.jdbc(self.url, table, column=key, lowerBound=int(ends[0]), upperBound=int(ends[1]) + 1,
+                               numPartitions=slices, properties=self.properties)
 
     def read_range(self, spark: SparkSession, table: str, column: str,
                    lower: int, upper: int, slices: int) -> DataFrame:
@@ -50,8 +62,7 @@ class Database:
                              properties=self.properties)
         return df.where((F.col(column) >= lower) & (F.col(column) < upper))
 
-    def write(self, df: DataFrame, table: str, mode: str = "errorifexists",
-              varchar: int = 32672) -> None:
+    def write(self, df: DataFrame, table: str, mode: str = "errorifexists") -> None:
         """Write ``df`` under a save mode: errorifexists, append, ignore or overwrite.
 
         Overwrite truncates instead of dropping when the table exists, so the
@@ -59,11 +70,7 @@ class Database:
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {SAVE_MODES}")
-        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
         writer = df.write.mode(mode).option("truncate", "true")
-        if strings and not self.url.startswith("jdbc:derby:"):
-            writer = writer.option("createTableColumnTypes",
-                                   ", ".join(f"{c} VARCHAR({varchar})" for c in strings))
         writer.jdbc(self.url, table, properties=self.properties)
 
 
@@ -73,6 +80,8 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
     Embedded Derby lives inside one JVM, so this suits local mode; clusters
     configure a real database through the ``spark.logmetrics.jdbc.*`` settings.
     """
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"set {URL_SETTING}: executors cannot share an embedded database")
     root = shared_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]

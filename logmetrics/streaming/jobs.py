@@ -42,9 +42,16 @@ def parquet_stream(spark: SparkSession, folder: str, schema, name: str | None =
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return parquet_stream(spark, folder, schema, name, max_files_per_trigger)
+    """The table ``<folder>/<name>.parquet`` read as a stream.
+
+    A table is a single file or a folder of files. Streams read folders only,
+    so a single file is picked out of the folder that holds it.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return parquet_stream(spark, folder, table.schema, name, max_files_per_trigger)
+    return parquet_stream(spark, path, table.schema, None, max_files_per_trigger)
 
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -175,8 +182,13 @@ def per_batch_word_counts(store: BatchFolderStore):
     return write
 
 
-def parsed_orders(messages: DataFrame) -> parse.Parsed:
-    """Valid orders (each message once) and quarantined messages of a stream."""
+def parsed_orders(messages: DataFrame, dedup_watermark: str | None = None) -> parse.Parsed:
+    """Valid orders (each message once) and quarantined messages of a stream.
+
+    ``dedup_watermark`` bounds the state as in :func:`unique_messages`.
+    """
+    if dedup_watermark:
+        return parse.order_log_table(unique_messages(messages, dedup_watermark), deduplicate=False)
     p = parse.order_log_table(messages, deduplicate=False)
     key = ["topic", "partition", "offset"]
     return parse.Parsed(p.rows.dropDuplicates(key), p.rejects.dropDuplicates(key))

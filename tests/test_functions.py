@@ -67,7 +67,7 @@ def test_access_stamp(spark, stamp, ts):
 @pytest.mark.parametrize("text,ts", [
     ("2024年3月5日,星期二,08:01:02", datetime(2024, 3, 5, 8, 1, 2)),
     ("2024年03月05日,星期五,8:1:2", datetime(2024, 3, 5, 8, 1, 2)),
-    ("2016年9月16日,星期五,23:02:41", datetime(2016, 9, 16, 23, 2, 41)),
+    ("2031年12月1日,x,0:0:0", datetime(2031, 12, 1)),
     ("2024年2月31日,星期六,01:00:00", None), ("2024年2月30日,星期五,01:00:00", None),
     ("2024-03-05 08:01:02", None), ("2024年3月5日,星期二,24:00:00", None),
     ("2024年3月5日,星期二,23:59:60", None), ("2024年3月5日,星,期,08:01:02", None),
@@ -86,7 +86,7 @@ def test_price(spark, price, ok):
 
 
 @pytest.mark.parametrize("url,subject,first,last,valid", [
-    ("http://bigdata.edu.cn/laozhao", "bigdata", "laozhao", "laozhao", True),
+    ("http://algebra.school.example/ada", "algebra", "ada", "ada", True),
     ("http://a.site/tom/intro/3", "a", "tom", "3", True),
     ("http://a.site/tom?from=ad1", "a", "tom?from=ad1", "tom?from=ad1", True),
     ("https://ML.site/x", "ML", "x", "x", True),

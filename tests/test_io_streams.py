@@ -17,8 +17,8 @@ from logmetrics.sources.jdbc import Database
 from logmetrics.streaming import jobs
 from logmetrics.streaming.stores import CounterStore
 
-LINES_A = ["hello world", "hello apple", "", "   ", " lead  double "]
-LINES_B = ["hello hi", "world hello", "hsl li"]
+LINES_A = ["red green", "red blue", "", "   ", " lead  double "]
+LINES_B = ["green red", "grey", "blue blue"]
 
 
 def _write_lines(spark, lines, folder, name):

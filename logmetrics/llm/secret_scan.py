@@ -12,7 +12,6 @@ import re
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logmetrics.llm.automaton import Automaton, compile_rules
 from logmetrics.llm.common import per_text

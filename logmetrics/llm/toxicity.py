@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import per_text, split_text_words, stored, text_or_empty
+from logmetrics.llm.common import per_text, split_text_words, stored
 from logmetrics.sources import read_table
 
 REACH, DECAY, WIDTH = 6, 0.6, 24  # longest stretch of a triple, weight per letter, letters per window

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from logmetrics.functions import split_words
 from logmetrics.operators import parse
 from logmetrics.plans.common import rule_index
 from logmetrics.plans.games import midnight_bounds

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logmetrics.functions import split_words
 from logmetrics.operators import parse, ranges
-from logmetrics.streaming.stores import BatchFolderStore, CounterStore
+from logmetrics.streaming.stores import BatchFolderStore
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}

@@ -5,7 +5,6 @@ import os
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from logmetrics.plans import streams

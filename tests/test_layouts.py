@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logmetrics.operators.ranking import with_positions
 from logmetrics.plans import geo, members, streams
-from logmetrics.sources.files import read_files, write_files
+from logmetrics.sources.files import read_files
 from logmetrics.sources.jdbc import Database
 
 

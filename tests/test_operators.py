@@ -1,7 +1,6 @@
 """Operators against brute-force answers on small made-up rows."""
 
 import math
-import random
 
 import pytest
 from hypothesis import given, settings, HealthCheck, strategies as st

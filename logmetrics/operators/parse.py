@@ -187,11 +187,12 @@ def url_visits(lines: DataFrame, segment: str = "first", keep_file: bool = False
     return _split_by_reason(df, url_reason(u), cols, ["file", "line"])
 
 
-def person_table(lines: DataFrame) -> Parsed:
+def person_table(lines: DataFrame, keep_line: bool = False) -> Parsed:
     """Comma-separated ``id,name,age`` lines to persons.
 
     Exactly three fields; id must fit a bigint and age an int, written as
     ASCII digits with at most a leading '-'. The name is kept exactly.
+    ``keep_line`` adds the columns file and line.
     """
     df = lines.select("file", "line", split_keep_empty(F.col("line"), ",").alias("_f"))
     f = F.col("_f")
@@ -203,4 +204,6 @@ def person_table(lines: DataFrame) -> Parsed:
         .when(age.isNull(), F.lit("age not an integer"))
     )
     cols = [pid.alias("id"), F.get(f, 1).alias("name"), age.alias("age")]
+    if keep_line:
+        cols += [F.col("file"), F.col("line")]
     return _split_by_reason(df, reason, cols, ["file", "line"])

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logmetrics.operators.ranking import with_positions
+
 DEFAULT_BITS = 16
 # Broadcast the segment table only below this estimated size; beyond it the
 # lookup becomes a shuffled hash join on the bucket (AQE splits hot buckets).
@@ -65,6 +67,24 @@ def resolve_narrowest(rules: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
                        F.col("w.province").alias("province"), F.col("w.city").alias("city"))
 
 
+def merge_segments(segments: DataFrame) -> DataFrame:
+    """The fewest ranges (lo, hi, province, city) that say the same as the segments.
+
+    A range starts at a segment without an equally labelled neighbour before
+    it and ends at one without such a neighbour after it. Ranges are disjoint,
+    so the n-th start belongs to the n-th end, however many segments lie between.
+    """
+    s = segments.select("seg_lo", "seg_hi", "province", "city")
+    other = s.toDF("other_lo", "other_hi", "other_province", "other_city")
+    same = (F.col("province").eqNullSafe(F.col("other_province"))
+            & F.col("city").eqNullSafe(F.col("other_city")))
+    starts = s.join(other, (F.col("seg_lo") == F.col("other_hi") + 1) & same, "left_anti")
+    ends = s.join(other, (F.col("seg_hi") + 1 == F.col("other_lo")) & same, "left_anti")
+    starts = with_positions(starts.select(F.col("seg_lo").alias("lo"), "province", "city"), ["lo"])
+    ends = with_positions(ends.select(F.col("seg_hi").alias("hi")), ["hi"])
+    return starts.join(ends, "position").select("lo", "hi", "province", "city")
+
+
 @dataclass
 class RangeIndex:
     """Resolved segments plus the facts needed to plan the lookup join."""

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from logmetrics.operators import parse
 from logmetrics.operators.ranges import DEFAULT_BITS, RangeIndex
 from logmetrics.session import run_folder
-from logmetrics.sources import read_table
+from logmetrics.sources import read_lines, read_table
 
 
 def access_lines(spark: SparkSession, folder: str) -> parse.Parsed:
-    return parse.access_log_table(read_table(spark, folder, "access_log"))
+    return parse.access_log_table(read_lines(spark, folder, "access_log"))
 
 
 def rules(spark: SparkSession, folder: str) -> parse.Parsed:
-    return parse.ip_range_table(read_table(spark, folder, "ip_rules"))
+    return parse.ip_range_table(read_lines(spark, folder, "ip_rules"))
 
 
 def orders(spark: SparkSession, folder: str) -> parse.Parsed:
@@ -47,7 +47,7 @@ def rule_index(spark: SparkSession, folder: str, bits: int = DEFAULT_BITS,
     state of the rule files: the segments are written to the shared folder and
     every later job of the session reads them back, until a rule file changes. ``materialize=False`` skips the cache and the write.
     """
-    raw = read_table(spark, folder, "ip_rules")
+    raw = read_lines(spark, folder, "ip_rules")
     if not materialize:
         return RangeIndex.build(parse.ip_range_table(raw).rows, bits=bits)
     key = (spark.sparkContext.applicationId, _file_versions(raw), bits)
@@ -63,7 +63,7 @@ _RULES: dict[tuple, str] = {}
 def valid_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The valid, distinct rules of ``<folder>/ip_rules``, parsed once per
     application and written to the shared folder for reuse."""
-    raw = read_table(spark, folder, "ip_rules")
+    raw = read_lines(spark, folder, "ip_rules")
     key = (spark.sparkContext.applicationId, _file_versions(raw))
     if key not in _RULES:
         path = run_folder(spark, "rules")

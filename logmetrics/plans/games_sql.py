@@ -30,3 +30,11 @@ SELECT event_type, CAST(ts AS DATE) AS day, count(*)::BIGINT AS n FROM events GR
 GAME_ACTIVE_PLAYERS_BETWEEN_SQL = _WITH + f"\nSELECT count(DISTINCT player)::BIGINT AS n_players FROM events WHERE {_BETWEEN}"
 
 STREAM_GAME_EVENTS_BETWEEN_SQL = GAME_EVENTS_BETWEEN_DATES_SQL
+
+PLAYER_RETENTION_SQL = _WITH + """,
+active AS (SELECT DISTINCT player, CAST(ts AS DATE) AS day FROM events),
+firsts AS (SELECT player, min(day) AS first_day FROM active GROUP BY player),
+sizes AS (SELECT first_day, count(*)::BIGINT AS cohort_size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, cohort_size,
+       count(*)::BIGINT AS n_players, count(*) / cohort_size AS rate
+FROM active JOIN firsts USING (player) JOIN sizes USING (first_day) GROUP BY first_day, day, cohort_size"""

@@ -10,11 +10,11 @@ cross the network.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions import ipv4_from_number, utc_day, utc_hour
@@ -56,6 +56,12 @@ def ip_range_table(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.rows
 
 
+def ip_rules_disjoint(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules as disjoint ranges, saved in ascending order: each address lies in at most one."""
+    merged = ranges.merge_segments(rule_index(spark, folder).segments)
+    return written(merged.orderBy("lo"), "disjoint_ranges")
+
+
 def province_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Access-log lines per province of the client address (narrowest rule)."""
     return _count_by_label(access_lines(spark, folder).rows, rule_index(spark, folder))
@@ -207,6 +213,38 @@ def province_visits_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.groupBy("hour", "province").agg(F.sum("c").cast("bigint").alias("n"))
 
 
+def sessions(visits: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Visits of one address and agent without a pause longer than ``gap``.
+
+    Visits in the same time slot of length ``gap`` always share a session, so
+    they are first combined to one row per slot. Only these rows are put in
+    order per visitor: their number depends on the time span of the log, not
+    on the number of visits, which keeps even the busiest crawler small.
+    """
+    width = gap // timedelta(microseconds=1)
+    if width <= 0:
+        raise ValueError("gap must be positive")
+    visitor = ["ip_num", "user_agent"]
+    at = F.unix_micros("ts")
+    per_host = visits.groupBy(*visitor, (at - F.pmod(at, F.lit(width))).alias("slot"), "host").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
+    slots = per_host.groupBy(*visitor, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(*visitor).orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    starts = slots.withColumn("start", F.when(pause.isNull() | (pause > width), F.col("first")))
+    starts = starts.select(*visitor, "slot", F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    return per_host.join(starts, [*visitor, "slot"]).groupBy(*visitor, "start", "host").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n")).groupBy(*visitor, "start").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n_visits"), F.count(F.lit(1)).alias("n_hosts")).select(
+        *visitor, F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"), "n_visits", "n_hosts")
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Sessions in the access log: how long visitors stay and how much they view."""
+    return sessions(access_lines(spark, folder).rows, gap)
+
+
 def top_client_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k addresses with the most lines, with their province."""
     per_ip = access_lines(spark, folder).rows.groupBy("ip_num").agg(
@@ -240,9 +278,9 @@ def ingest_access_log(lines: DataFrame, table_path: str, quarantine_path: str) -
 
 def access_log_ingest(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Ingest the access log into a day-partitioned table and return its rows."""
-    from logmetrics.sources import read_table
+    from logmetrics.sources import read_lines
     base = table_path or run_folder(spark, "access_log_ingest")
-    lines = read_table(spark, folder, "access_log")
+    lines = read_lines(spark, folder, "access_log")
     ingest_access_log(lines, f"{base}/visits", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/visits").select(
         "file", "ts", "ip", "ip_num", "host", "path", "user_agent", "referrer", "day")

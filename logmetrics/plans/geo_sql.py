@@ -117,3 +117,28 @@ FROM ranked JOIN labels USING (ip_num) WHERE position <= 20"""
 
 ACCESS_LOG_INGEST_SQL = "WITH" + ACCESS_LINES + """
 SELECT file, ts, ip, ip_num, host, path, user_agent, referrer, CAST(ts AS DATE) AS day FROM lines"""
+
+IP_RULES_DISJOINT_SQL = "WITH" + RULES + """,
+cuts AS (SELECT lo AS c FROM rules UNION SELECT hi + 1 FROM rules),
+segments AS (SELECT c AS lo, lead(c) OVER (ORDER BY c) - 1 AS hi FROM cuts),
+best AS (
+  SELECT s.lo, s.hi, r.province, r.city,
+         row_number() OVER (PARTITION BY s.lo ORDER BY r.hi - r.lo, r.lo DESC, r.province, r.city NULLS FIRST) AS rn
+  FROM segments s JOIN rules r ON s.lo BETWEEN r.lo AND r.hi),
+marked AS (
+  SELECT lo, hi, province, city,
+         CASE WHEN lag(hi) OVER w = lo - 1 AND lag(province) OVER w IS NOT DISTINCT FROM province
+                   AND lag(city) OVER w IS NOT DISTINCT FROM city THEN 0 ELSE 1 END AS begins
+  FROM best WHERE rn = 1 WINDOW w AS (ORDER BY lo)),
+runs AS (SELECT *, sum(begins) OVER (ORDER BY lo) AS run FROM marked)
+SELECT min(lo) AS lo, max(hi) AS hi, province, city FROM runs GROUP BY run, province, city"""
+
+VISITOR_SESSIONS_SQL = "WITH" + ACCESS_LINES + """,
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip_num, user_agent ORDER BY ts) <= INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS begins FROM lines),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ip_num, user_agent ORDER BY ts
+                                         ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT ip_num, user_agent, min(ts) AS session_start, max(ts) AS session_end,
+       count(*)::BIGINT AS n_visits, count(DISTINCT host)::BIGINT AS n_hosts
+FROM numbered GROUP BY ip_num, user_agent, session"""

@@ -30,3 +30,17 @@ DB_SAVE_MODES_SQL = "SELECT id, name, age FROM members"
 MEMBERS_FILE_ROUNDTRIP_SQL = """
 SELECT f.format, m.id, m.name, m.age, m.height, m.country_code, m.updated_at
 FROM members m CROSS JOIN (VALUES ('csv'), ('json'), ('parquet')) AS f(format)"""
+
+MEMBER_UPSERT_SQL = r"""
+WITH ml AS (SELECT string_split(line, ',') AS f FROM member_lines),
+p AS (
+  SELECT try_cast(f[1] AS BIGINT) AS id, f[2] AS name, try_cast(f[3] AS INTEGER) AS age FROM ml
+  WHERE len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+')
+),
+changes AS (
+  SELECT id, min(name) AS name, min(age) AS age FROM p WHERE id IS NOT NULL AND age IS NOT NULL
+  GROUP BY id HAVING min(name) = max(name) AND min(age) = max(age)
+)
+SELECT coalesce(m.id, c.id) AS id, coalesce(c.name, m.name) AS name, coalesce(c.age, m.age) AS age,
+       m.height, m.country_code
+FROM members m FULL JOIN changes c ON m.id = c.id"""

@@ -10,11 +10,11 @@ from logmetrics.operators import parse
 from logmetrics.operators.ranking import rank_desc, top_k, top_n_per_group, with_positions
 from logmetrics.plans.common import quarantine
 from logmetrics.session import run_folder
-from logmetrics.sources import read_table
+from logmetrics.sources import read_lines
 
 
 def _visits(spark: SparkSession, folder: str, segment: str = "first") -> parse.Parsed:
-    return parse.url_visits(read_table(spark, folder, "url_log"), segment)
+    return parse.url_visits(read_lines(spark, folder, "url_log"), segment)
 
 
 def _counts(visits: DataFrame) -> DataFrame:

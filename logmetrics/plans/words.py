@@ -10,7 +10,7 @@ from logmetrics.operators.ranges import measured_broadcast
 from logmetrics.operators.ranking import top_k
 from logmetrics.plans.common import written
 from logmetrics.session import run_folder
-from logmetrics.sources import read_table
+from logmetrics.sources import read_lines, read_table
 
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = ("file",)) -> DataFrame:
@@ -40,19 +40,19 @@ def save_counts_as_text(counts: DataFrame, path: str) -> None:
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file, word) per word occurrence."""
-    return tokenize(read_table(spark, folder, "word_lines"))
+    return tokenize(read_lines(spark, folder, "word_lines"))
 
 
 def word_count(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Word frequencies, also saved as ``(word,n)`` text lines in descending n."""
-    counts = written(count_words(read_table(spark, folder, "word_lines")), "word_counts")
+    counts = written(count_words(read_lines(spark, folder, "word_lines")), "word_counts")
     save_counts_as_text(counts, path or run_folder(spark, "word_count"))
     return counts
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k most frequent words with their positions (ties by word)."""
-    counts = count_words(read_table(spark, folder, "word_lines"))
+    counts = count_words(read_lines(spark, folder, "word_lines"))
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("position", "word", "n")
 
 
@@ -71,11 +71,31 @@ def weigh_lines(lines: DataFrame, weights: DataFrame, default: float = -1.0) ->
 
 def dictionary_lookup(spark: SparkSession, folder: str, default: float = -1.0) -> DataFrame:
     """Dictionary weight of every text line, or the default."""
-    return weigh_lines(read_table(spark, folder, "word_lines"),
+    return weigh_lines(read_lines(spark, folder, "word_lines"),
                        read_table(spark, folder, "term_weights"), default)
 
 
 def distinct_word_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (1% standard error)."""
-    words = tokenize(read_table(spark, folder, "word_lines"), ())
+    words = tokenize(read_lines(spark, folder, "word_lines"), ())
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+
+
+def index_words(lines: DataFrame) -> DataFrame:
+    """(word, file, n, n_files, weight): occurrences per file, weighted by how few files hold the word."""
+    files = lines.select("file").distinct().count()
+    counts = tokenize(lines).where(F.col("word") != "").groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weight = F.col("n") * F.log(1 + F.lit(files) / F.col("n_files"))
+    return counts.join(spread, "word").select("word", "file", "n", "n_files", weight.alias("weight"))
+
+
+def word_search_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """A search index over the text files, saved in word order.
+
+    A filter on ``word`` then reads only the few row groups whose range of
+    words includes it.
+    """
+    path = path or run_folder(spark, "word_search_index")
+    index_words(read_lines(spark, folder, "word_lines")).orderBy("word", "file").write.parquet(path)
+    return spark.read.parquet(path)

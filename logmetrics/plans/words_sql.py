@@ -26,3 +26,9 @@ FROM word_lines w LEFT JOIN term_weights t ON w.line = t.term"""
 STREAM_RUNNING_WORD_COUNT_SQL = WORD_COUNT_SQL
 STREAM_WORD_COUNT_RESUME_SQL = WORD_COUNT_SQL
 STREAM_DURABLE_WORD_COUNTERS_SQL = _WITH + "\nSELECT 'word' AS metric, word AS key, n AS value FROM counts"
+
+WORD_SEARCH_INDEX_SQL = _WITH + """,
+held AS (SELECT word, file, count(*)::BIGINT AS n FROM toks WHERE word <> '' GROUP BY word, file),
+spread AS (SELECT word, count(*)::BIGINT AS n_files FROM held GROUP BY word)
+SELECT word, file, n, n_files, n * ln(1 + (SELECT count(DISTINCT file) FROM word_lines) / n_files) AS weight
+FROM held JOIN spread USING (word)"""

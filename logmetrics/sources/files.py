@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,17 @@ def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) ->
             .select(F.input_file_name().alias("file"), F.col("value").alias("line")))
 
 
+def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Raw lines as (file, line), from the Parquet table ``<folder>/<name>.parquet``
+    or, where there is none, from the text files under ``<folder>/<name>``."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_text_folder(spark, f"{folder.rstrip('/')}/{name}")
+
+
 # Microsecond timestamps with offset; Spark's default text format keeps milliseconds only.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV options that keep values byte for byte: no white-space trimming, quotes

@@ -7,6 +7,7 @@ types that suit the database, so text of any length fits.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,7 @@ class Database:
         """
         if key is None:
             return spark.read.jdbc(self.url, table, properties=self.properties)
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        column = f"{quote}{key}{quote}"
+        column = self.quoted(key)
         ends = spark.read.jdbc(self.url, f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table}) ends",
                                properties=self.properties).first()
         if ends[0] is None:
@@ -74,6 +74,48 @@ class Database:
         writer.jdbc(self.url, table, properties=self.properties)
 
 
+    def execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run SQL statements in one transaction, from Spark's driver."""
+        jvm = spark.sparkContext._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            for sql in statements:
+                connection.createStatement().executeUpdate(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def quoted(self, name: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return f"{quote}{name}{quote}"
+
+    def upsert(self, changes: DataFrame, table: str, key: str) -> None:
+        """Set the columns of ``changes`` in the rows with the same ``key``; add rows for new keys.
+
+        ``changes`` holds each key once. It is written to a table of its own
+        by all tasks, then applied in one transaction, so a failure leaves
+        ``table`` as it was. An index on ``key`` makes this fast.
+        """
+        staged, k = f"{table}_{uuid.uuid4().hex[:8]}", self.quoted(key)
+        self.write(changes, staged)
+        columns = [self.quoted(c) for c in changes.columns]
+        same = f"{staged}.{k} = {table}.{k}"
+        values = ", ".join(f"{c} = (SELECT {c} FROM {staged} WHERE {same})" for c in columns if c != k)
+        self.execute(changes.sparkSession, [
+            f"CREATE INDEX {staged}_key ON {staged} ({k})",
+            f"UPDATE {table} SET {values} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same})",
+            f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staged} "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same})",
+            f"DROP TABLE {staged}"])
+
+
 def embedded_database(spark: SparkSession, name: str) -> Database:
     """An embedded Derby database stored under the shared folder.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Access log stamp: yyyyMMddHHmmss followed by nine fraction digits (UTC).
 ACCESS_STAMP_SHAPE = r"^[0-9]{23}\z"
 # Game log time: Y年M月D日,<weekday>,h:m:s with one- or two-digit fields.
-GAME_PATTERN = "yyyy年M月d日 H:m:s"
 GAME_TIME_SHAPE = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日,[^,]*,[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
@@ -31,14 +30,14 @@ def game_time_to_ts(text: Column) -> Column:
     """Zone-free time of 'Y年M月D日,W,h:m:s'; the weekday W is ignored.
 
     NULL unless the text has that exact shape and names a real date and a
-    time from 00:00:00 to 23:59:59. The weekday is cut out and the rest is
-    parsed once with a strict pattern: validity is checked in UTC, which
-    has no daylight-saving gaps, and the value is taken zone-free.
+    time from 00:00:00 to 23:59:59. The weekday is cut out, and the time is
+    built from the six numbers that remain. Year 0 and second 60 are refused
+    here, because Spark would take them for the year 1 BC and the next minute.
     """
-    plain = F.regexp_replace(text, ",[^,]*,", " ")
-    valid = F.try_to_timestamp(F.concat(plain, F.lit(" +0000")), F.lit(GAME_PATTERN + " xx"))
-    return F.when(text.rlike(GAME_TIME_SHAPE) & valid.isNotNull(),
-                  F.to_timestamp_ntz(plain, F.lit(GAME_PATTERN)))
+    numbers = F.split(F.regexp_replace(text, ",[^,]*,", " "), "[^0-9]+")
+    year, month, day, hour, minute, second = (F.get(numbers, i).try_cast("int") for i in range(6))
+    return F.when(text.rlike(GAME_TIME_SHAPE) & (year > 0) & (second < 60),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def _floor_micros(ts: Column, unit: int) -> Column:

@@ -11,6 +11,8 @@ count twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -45,12 +47,43 @@ class CounterStore(BatchFolderStore):
     """Absolute totals ``(metric, key, value)`` written after each batch.
 
     Counters of different metrics share the store without colliding,
-    because the key is the pair (metric, key).
+    because the key is the pair (metric, key). Every ``snapshot_every``
+    batches, the totals of all keys are also saved beside the store, so
+    readers open the latest such snapshot and the batches after it only.
     """
 
+    def __init__(self, path: str, skip_empty: bool = True, snapshot_every: int = 50):
+        super().__init__(path, skip_empty)
+        self.snapshot_every = snapshot_every
+        self.snapshots = BatchFolderStore(f"{self.path}_snapshots")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store a batch's totals and, when one is due, a snapshot of all totals."""
+        super().write(df, batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshots.write(self._totals(df.sparkSession, df.schema["value"].dataType, batch_id), batch_id)
+
     def current(self, spark: SparkSession, value_type: DataType) -> DataFrame:
         """The latest total of every (metric, key)."""
+        return self._totals(spark, value_type)
+
+    def _totals(self, spark: SparkSession, value_type: DataType, last: int | None = None) -> DataFrame:
+        """Totals after batch ``last`` (default: the latest stored one).
+
+        Only snapshots older than that batch count: they are complete, as
+        the stream went on after them, and no replay is rewriting them.
+        """
         schema = StructType([StructField("metric", StringType()), StructField("key", StringType()),
                              StructField("value", value_type)])
-        rows = self.read(spark, schema)
-        return rows.groupBy("metric", "key").agg(F.max_by("value", "batch_id").alias("value"))
+        rows, saved = self.read(spark, schema), self.snapshots.read(spark, schema)
+        if last is None:
+            last = max(_batch_ids(rows), default=-1)
+        base = max((b for b in _batch_ids(saved) if b < last), default=-1)
+        recent = rows.where((F.col("batch_id") > base) & (F.col("batch_id") <= last))
+        known = recent if base < 0 else recent.unionByName(saved.where(F.col("batch_id") == base))
+        return known.groupBy("metric", "key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def _batch_ids(rows: DataFrame) -> set[int]:
+    """The batches with files behind ``rows``, from the files' names alone."""
+    return {int(b) for f in rows.inputFiles() for b in re.findall(r"/batch_id=([0-9]+)/", f)[-1:]}

@@ -71,6 +71,7 @@ def test_access_stamp(spark, stamp, ts):
     ("2024年2月31日,星期六,01:00:00", None), ("2024年2月30日,星期五,01:00:00", None),
     ("2024-03-05 08:01:02", None), ("2024年3月5日,星期二,24:00:00", None),
     ("2024年3月5日,星期二,23:59:60", None), ("2024年3月5日,星,期,08:01:02", None),
+    ("0000年3月5日,星期二,08:01:02", None), ("2023年2月29日,星期三,08:01:02", None), ("2024年13月1日,x,1:1:1", None), (None, None),
 ])
 def test_game_time(spark, text, ts):
     assert _one(spark, text, game_time_to_ts) == ts

@@ -14,7 +14,7 @@ from logmetrics.sources import catalog
 from logmetrics.sources.files import FORMATS, read_files, write_files
 from logmetrics.sources.jdbc import Database
 from logmetrics.streaming import jobs
-from logmetrics.streaming.stores import CounterStore
+from logmetrics.streaming.stores import BatchFolderStore, CounterStore
 
 LINES_A = ["red green", "red blue", "", "   ", " lead  double "]
 LINES_B = ["green red", "grey", "blue blue"]
@@ -82,6 +82,27 @@ def test_order_metrics_count_each_message_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/job/quarantine").count() == 2
 
 
+def test_counter_snapshots_replace_old_batches(spark, scratch):
+    store = CounterStore(f"{scratch}/store", snapshot_every=2)
+
+    def batch(*totals):
+        return spark.createDataFrame([("word", k, v) for k, v in totals], "metric string, key string, value bigint")
+
+    def content():
+        return {r["key"]: r["value"] for r in store.current(spark, LongType()).collect()}
+
+    assert content() == {}
+    steps = [[("a", 1), ("old", 7)], [("a", 2)], [("b", 1)], [("a", 5), ("b", 2)], [("c", 1)]]
+    for i, totals in enumerate(steps):
+        store.write(batch(*totals), i)
+        if i in (1, 3, 4):  # the batch is replayed, with and without a snapshot due
+            store.write(batch(*totals), i)
+    assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
+    # Batches behind the latest snapshot are no longer read.
+    BatchFolderStore(f"{scratch}/store").write(batch(("old", 999)), 0)
+    assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
+
+
 def test_counter_store_keeps_latest_value(spark, scratch):
     store = CounterStore(f"{scratch}/store")
     assert store.current(spark, LongType()).count() == 0

@@ -21,11 +21,16 @@ def ipv4_is_valid(ip: Column) -> Column:
     return F.coalesce(ip.rlike(IPV4_SHAPE), F.lit(False))
 
 
-def ipv4_to_number(ip: Column) -> Column:
-    """a.b.c.d -> a*2^24 + b*2^16 + c*2^8 + d as a bigint; NULL when invalid."""
+def valid_ipv4_to_number(ip: Column) -> Column:
+    """a.b.c.d -> a*2^24 + b*2^16 + c*2^8 + d as a bigint, for addresses already found valid."""
     parts = F.split(ip, r"\.", -1)
-    a, b, c, d = [F.get(parts, i).cast("bigint") for i in range(4)]
-    return F.when(ipv4_is_valid(ip), a * 16777216 + b * 65536 + c * 256 + d)
+    a, b, c, d = [F.get(parts, i).try_cast("bigint") for i in range(4)]
+    return a * 16777216 + b * 65536 + c * 256 + d
+
+
+def ipv4_to_number(ip: Column) -> Column:
+    """The number of an address as in :func:`valid_ipv4_to_number`; NULL when invalid."""
+    return F.when(ipv4_is_valid(ip), valid_ipv4_to_number(ip))
 
 
 def ipv4_from_number(num: Column) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmetrics.functions import (
-    access_stamp_to_ts, game_time_to_ts, ipv4_is_valid, ipv4_to_number,
-    price_is_valid, price_to_decimal, split_keep_empty, strip_one_cr,
-    url_first_segment, url_last_segment, url_reason, url_subject,
+    access_stamp_to_ts, game_time_to_ts, ipv4_is_valid, price_is_valid,
+    price_to_decimal, split_keep_empty, strip_one_cr, url_first_segment,
+    url_last_segment, url_reason, url_subject, valid_ipv4_to_number,
 )
 
 MAX_IPV4 = 4294967295
@@ -65,7 +65,7 @@ def access_log_table(lines: DataFrame) -> Parsed:
         .when(~ipv4_is_valid(ip), F.lit("bad client address"))
     )
     cols = [
-        F.col("file"), ts.alias("ts"), ip.alias("ip"), ipv4_to_number(ip).alias("ip_num"),
+        F.col("file"), ts.alias("ts"), ip.alias("ip"), valid_ipv4_to_number(ip).alias("ip_num"),
         F.get(f, 2).alias("host"), F.get(f, 3).alias("path"),
         F.get(f, 4).alias("user_agent"), F.get(f, 5).alias("referrer"),
     ]
@@ -156,7 +156,7 @@ def order_log_table(messages: DataFrame, deduplicate: bool = True,
         .when(~price_is_valid(price), F.lit("bad price"))
     )
     cols = [F.col("topic"), F.col("partition"), F.col("offset"),
-            F.get(f, 0).alias("user"), ip.alias("ip"), ipv4_to_number(ip).alias("ip_num"),
+            F.get(f, 0).alias("user"), ip.alias("ip"), valid_ipv4_to_number(ip).alias("ip_num"),
             F.get(f, 2).alias("category"), F.get(f, 3).alias("product"),
             price_to_decimal(price).alias("price"), F.col("timestamp").alias("ts")]
     if keep_text:

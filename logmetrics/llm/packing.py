@@ -1,8 +1,11 @@
 """Packing documents into training sequences next to lexically similar ones.
 
-Documents are dealt evenly into shards of bounded text size. Each shard has a
-BM25 inverted index over its documents' tokens. Windows are filled greedily:
-the seed document comes first, then its best unused neighbours by BM25. A
+Terms are token ids, and BM25 weighs them by their rarity in the whole corpus.
+Each document is filed under rare terms that weigh much in it; documents that
+share them lie next to each other in the order of these keys, which is cut
+into shards of bounded size. So similar documents tend to meet however large
+the corpus is. Windows are filled greedily within a shard: the seed document
+comes first, then its best unused neighbours by BM25 over its heaviest terms. A
 document that does not fit is cut, and its rest seeds the next window. The
 last open window of a shard is cut into lengths that are powers of two, so no
 sequence needs padding.
@@ -11,6 +14,7 @@ sequence needs padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,50 +22,118 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import workers_find_package
+from logmetrics.llm.common import stored, workers_find_package
 from logmetrics.llm.vocabularies import byte_tokens, tokenizer_file
 from logmetrics.sources import read_table
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 8 << 20
+KEY_TERMS = 4
 K1, B = 1.2, 0.75
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, ids binary")
 
 
+def _counted(major: np.ndarray, minor: np.ndarray, minors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two number columns in ascending order, and how often each occurs."""
+    keys = major.astype(np.int64)
+    keys *= minors
+    keys += minor
+    keys.sort()
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return *np.divmod(keys[starts], minors), np.diff(np.r_[starts, len(keys)])
+
+
+def _joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens, the document each belongs to, and the documents' lengths."""
+    sizes = np.array([len(d) for d in docs])
+    return np.concatenate(docs), np.repeat(np.arange(len(docs), dtype=np.int32), sizes), sizes
+
+
+@dataclass
+class CorpusTerms:
+    """How many documents of the corpus hold each token (by its id), and their number and mean length."""
+
+    held: np.ndarray
+    documents: int
+    mean_length: float
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> CorpusTerms:
+        tokens, owner, sizes = _joined(docs)
+        return cls(np.bincount(_counted(tokens, owner, len(docs))[0]), len(docs), sizes.mean())
+
+    def weights(self, token: np.ndarray, count: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """BM25 weights of tokens that occur ``count`` times in documents of these lengths."""
+        held = self.held[token]
+        rarity = np.log(1 + (self.documents - held + 0.5) / (held + 0.5))
+        return rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length / self.mean_length))
+
+    def keys(self, docs: list[np.ndarray]) -> np.ndarray:
+        """KEY_TERMS tokens per document under which similar documents are filed alike.
+
+        Every token draws a fixed random number, and the lowest one divided by
+        the squared weight wins. Two documents thus agree on a token the more
+        often, the more of their weight they share. Tokens of a single document
+        take no part; a document without any other has keys beyond all tokens.
+        """
+        tokens, owner, sizes = _joined(docs)
+        doc, token, count = _counted(owner, tokens, len(self.held))
+        shared = self.held[token] > 1
+        doc, token, count = doc[shared], token[shared], count[shared]
+        result = np.full((len(docs), KEY_TERMS), len(self.held))
+        if len(doc):
+            strength = self.weights(token, count, sizes[doc]) ** 2
+            first = np.flatnonzero(np.r_[True, np.diff(doc) != 0])
+            spans = np.diff(np.r_[first, len(doc)])
+            draws = np.random.default_rng(3).exponential(size=(KEY_TERMS, len(self.held)))
+            for k, draw in enumerate(draws):
+                race = draw[token] / strength
+                won = race == np.repeat(np.minimum.reduceat(race, first), spans)
+                result[doc[won], k] = token[won]
+        return result
+
+
 class LexicalIndex:
-    """BM25 postings of one shard: for each token, the documents holding it and their weights."""
-
-    def __init__(self, docs: list[np.ndarray], query_terms: int = 24):
-        sizes = np.array([len(d) for d in docs])
-        keys = np.sort(np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes))
-        starts = np.flatnonzero(np.r_[True, np.diff(keys) != 0])
-        count = np.diff(np.r_[starts, len(keys)])
-        token, self.doc = np.divmod(keys[starts], len(docs))
+    """BM25 postings of one shard: for each token, the documents holding it and their weights.
+
+    Tokens that many documents hold have a row with a weight for every document.
+    """
+
+    def __init__(self, docs: list[np.ndarray], terms: CorpusTerms):
+        tokens, owner, sizes = _joined(docs)
+        token, self.doc, count = _counted(tokens, owner, len(docs))
+        self.weight = terms.weights(token, count, sizes[self.doc]).astype(np.float32)
         self.tokens, self.first = np.unique(token, return_index=True)
         self.last = np.r_[self.first[1:], len(token)]
         held = self.last - self.first
-        rarity = np.log(1 + (len(docs) - held + 0.5) / (held + 0.5))
-        term = np.repeat(np.arange(len(self.tokens)), held)
-        norm = K1 * (1 - B + B * sizes[self.doc] / sizes.mean())
-        self.weight = rarity[term] * count * (K1 + 1) / (count + norm)
-        # Each document searches with the terms that weigh most in it.
-        by_doc = np.lexsort((-self.weight, self.doc))
-        begin = np.searchsorted(self.doc[by_doc], np.arange(len(docs) + 1))
-        self.query = [term[by_doc[a:min(b, a + query_terms)]] for a, b in zip(begin, begin[1:])]
-        self.size = len(docs)
+        common = 16 * held >= len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(docs)), dtype=np.float32)
+        whole = np.repeat(common, held)
+        self.rows[np.repeat(self.row, held)[whole], self.doc[whole]] = self.weight[whole]
+        self.docs, self.terms = docs, terms
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the seed's terms."""
-        terms = self.query[seed]
-        places = np.concatenate([np.arange(self.first[t], self.last[t]) for t in terms])
-        return np.bincount(self.doc[places], self.weight[places], self.size)
+        """The BM25 score of every document of the shard for the heaviest terms of the seed."""
+        token, count = np.unique(self.docs[seed], return_counts=True)
+        heaviest = np.argsort(-self.terms.weights(token, count, len(self.docs[seed])), kind="stable")[:24]
+        terms = np.searchsorted(self.tokens, token[heaviest])
+        row = self.row[terms]
+        total = self.rows[row[row >= 0]].sum(axis=0)
+        for first, last in zip(self.first[terms[row < 0]].tolist(), self.last[terms[row < 0]].tolist()):
+            total[self.doc[first:last]] += self.weight[first:last]
+        return total
+
 
+def pack(docs: list[np.ndarray], window: int = WINDOW,
+         terms: CorpusTerms | None = None) -> list[tuple[int, int, int, int, int]]:
+    """Pieces (document, start, length, sequence, offset) covering all ids of ``docs``.
 
-def pack(docs: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
-    """Pieces (document, start, length, sequence, offset) covering all ids of ``docs``."""
-    index = LexicalIndex(docs)
+    ``terms`` describes the corpus that ``docs`` are part of (default: they are all of it).
+    """
+    index = LexicalIndex(docs, terms or CorpusTerms.of(docs))
     unused = np.ones(len(docs), dtype=bool)
     pieces, current, sequence, room, upcoming = [], [], 0, window, 0
     scores, rest = None, None  # rest: (document, start) of a document that was cut
@@ -109,41 +181,131 @@ def _without_padding(open_window: list[tuple], sequence: int) -> list[tuple[int,
     return pieces
 
 
-def _pack_shard(path: str):
+def _to_bytes(ids: np.ndarray) -> bytes:
+    """Ids with all their low halves first, as the high ones are mostly zero and compress to nothing."""
+    return ids.view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<u4").ravel()
+
+
+def _read_tokens(path: str):
+    """Texts to token ids with an end mark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = byte_tokens(path), np.array([END_OF_DOCUMENT], dtype="<u4")
-        names, docs = [], []
         for batch in batches:
-            names += batch.column(0).to_pylist()
-            docs += [np.concatenate([tokens.ids(t or ""), end]) for t in batch.column(1).to_pylist()]
-        if not docs:
-            return
-        first = TaskContext.get().partitionId() << 32
-        pieces = pack(docs)
-        for at in range(0, len(pieces), 4096):
-            part = pieces[at:at + 4096]
-            doc, start, length, sequence, offset = zip(*part)
+            docs = [np.concatenate([tokens.ids(t or ""), end]) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                pa.array([names[d] for d in doc], pa.int64()), pa.array(start, pa.int64()),
-                pa.array(length, pa.int64()), pa.array([len(docs[d]) for d in doc], pa.int64()),
-                pa.array([first + s for s in sequence], pa.int64()), pa.array(offset, pa.int64()),
-                pa.array([docs[d][s:s + n].tobytes() for d, s, n, _, _ in part], pa.binary())],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                batch.column(0), pa.array(map(len, docs), pa.int64()), pa.array(map(_to_bytes, docs), pa.binary())],
+                ["doc_id", "doc_tokens", "tokens"])
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def _groups(data: pa.Array, tokens_at_once: int = 1 << 20) -> Iterator[list[np.ndarray]]:
+    """The documents of a batch in groups of bounded size, since a batch may hold very many tokens."""
+    docs, held = [], 0
+    for item in data:
+        docs.append(_from_bytes(item.as_py()))
+        held += len(docs[-1])
+        if held >= tokens_at_once:
+            yield docs
+            docs, held = [], 0
+    if docs:
+        yield docs
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each token."""
+    held = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        for docs in _groups(batch.column(0)):
+            more = CorpusTerms.of(docs).held
+            held = np.pad(held, (0, max(0, len(more) - len(held))))
+            held[:len(more)] += more
+    token = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(held[token])], ["token", "held"])
+
+
+def corpus_terms(docs: DataFrame) -> CorpusTerms:
+    """The terms of documents with ``tokens`` and ``doc_tokens``. One number per token comes back."""
+    size = docs.agg(F.count(F.lit(1)), F.avg("doc_tokens")).first()
+    rows = docs.select("tokens").mapInArrow(_count_holders, "token bigint, held bigint").groupBy("token").agg(
+        F.sum("held").alias("held")).collect()
+    held = np.zeros(max((r["token"] for r in rows), default=0) + 1, dtype=np.int64)
+    for token, n in rows:
+        held[token] = n
+    return CorpusTerms(held, size[0], size[1] or 1.0)
+
+
+def _with_keys(terms: CorpusTerms):
+    """Documents with their keys as bytes that sort like the numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = np.concatenate([terms.keys(docs) for docs in _groups(batch.column(1))]).astype(">u4")
+                yield batch.append_column("key", pa.array([k.tobytes() for k in keys], pa.binary()))
+    return run
+
+
+def _pack_shards(terms: CorpusTerms, shard_tokens: int):
+    """Packs documents in the order they come, in shards of one to two times ``shard_tokens``
+    (or less, if there are no more)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        names, docs, held, cut = [], [], 0, 0  # cut: documents that fill the first shard
+        for batch in batches:
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                names.append(name)
+                docs.append(_from_bytes(data))
+                held += len(docs[-1])
+                if not cut and held >= shard_tokens:
+                    cut, held = len(docs), 0
+                elif cut and held >= shard_tokens:
+                    sequence = yield from _packed(names[:cut], docs[:cut], terms, sequence)
+                    names, docs, held, cut = names[cut:], docs[cut:], 0, len(docs) - cut
+        if docs:
+            yield from _packed(names, docs, terms, sequence)
+    return run
+
+
+def _packed(names: list, docs: list[np.ndarray], terms: CorpusTerms, first: int):
+    """Batches of the pieces of one shard, whose sequences count from ``first``; returns the next number."""
+    pieces = pack(docs, terms=terms)
+    for at in range(0, len(pieces), 4096):
+        part = pieces[at:at + 4096]
+        doc, start, length, sequence, offset = zip(*part)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([names[d] for d in doc], pa.int64()), pa.array(start, pa.int64()),
+            pa.array(length, pa.int64()), pa.array([len(docs[d]) for d in doc], pa.int64()),
+            pa.array([first + s for s in sequence], pa.int64()), pa.array(offset, pa.int64()),
+            pa.array([docs[d][s:s + n].tobytes() for d, s, n, _, _ in part], pa.binary())],
+            ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+    return first + pieces[-1][3] + 1
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The pieces of all training sequences, with their token ids.
 
     Every document contributes its ids and one end mark; a null or empty text
     is the mark alone. Repeated rows are packed as often as they occur.
-    ``ids`` holds unsigned little-endian 32-bit integers.
+    ``ids`` holds unsigned little-endian 32-bit integers. A shard has about
+    ``shard_bytes`` of text.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
     workers_find_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = docs.select(F.col("doc_id").cast("bigint"), "text").repartition(max(1, -(-size // SHARD_BYTES)))
-    return shards.mapInArrow(_pack_shard(path), PIECES)
+    shards = max(1, -(-size // shard_bytes))
+    tokens = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        _read_tokens(path), "doc_id bigint, doc_tokens bigint, tokens binary"), "tokens")
+    terms = corpus_terms(tokens)
+    # Row numbers part documents with equal keys, so that no large group of copies fills one task.
+    order = ["key", "row"]
+    filed = tokens.select("doc_id", "tokens").mapInArrow(
+        _with_keys(terms), "doc_id bigint, tokens binary, key binary").withColumn("row", F.monotonically_increasing_id())
+    shard_tokens = max(1, int(terms.documents * terms.mean_length / shards))
+    return filed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "tokens").mapInArrow(
+        _pack_shards(terms, shard_tokens), PIECES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each document is filed under rare terms that weigh much in it; documents that
 share them lie next to each other in the order of these keys, which is cut
 into shards of bounded size. So similar documents tend to meet however large
 the corpus is. Windows are filled greedily within a shard: the seed document
-comes first, then its best unused neighbours by BM25 over its heaviest terms. A
+comes first, then its best unused neighbours by BM25 over all of its terms. A
 document that does not fit is cut, and its rest seeds the next window. The
 last open window of a shard is cut into lengths that are powers of two, so no
 sequence needs padding.
@@ -113,13 +113,11 @@ class LexicalIndex:
         self.rows = np.zeros((common.sum(), len(docs)), dtype=np.float32)
         whole = np.repeat(common, held)
         self.rows[np.repeat(self.row, held)[whole], self.doc[whole]] = self.weight[whole]
-        self.docs, self.terms = docs, terms
+        self.docs = docs
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the heaviest terms of the seed."""
-        token, count = np.unique(self.docs[seed], return_counts=True)
-        heaviest = np.argsort(-self.terms.weights(token, count, len(self.docs[seed])), kind="stable")[:24]
-        terms = np.searchsorted(self.tokens, token[heaviest])
+        """The BM25 score of every document of the shard for all terms of the seed."""
+        terms = np.searchsorted(self.tokens, np.unique(self.docs[seed]))
         row = self.row[terms]
         total = self.rows[row[row >= 0]].sum(axis=0)
         for first, last in zip(self.first[terms[row < 0]].tolist(), self.last[terms[row < 0]].tolist()):

@@ -1,17 +1,16 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Every rule is a rate that rises as text gets worse. For each stratum (by
-default the language) the rule's cutoff is lowered step by step while an
-exact binomial test on labelled good documents still shows that the rule
-rejects at most its share of them. Everything here is a DataFrame
-expression.
+default the language) the cutoffs of all rules are lowered in turn, one step at
+a time in a fixed order, while an exact binomial test on labelled good documents
+still shows that the rules together reject at most the allowed share of them.
+Everything here is a DataFrame expression.
 
 Guarantee: with probability at least ``confidence``, the rules together
 reject at most ``max_false_rejection`` of the good documents of every
-stratum. The allowed rate is split evenly over the rules, and the error
-probability over all pairs of rule and stratum (Bonferroni). Within a pair
-the cutoffs are tested from lenient to strict and testing stops at the first
-failure, so those tests need no further correction.
+stratum. The error probability is split evenly over the strata (Bonferroni).
+Within a stratum the order of the steps does not depend on the data and testing
+stops at the first failure, so those tests need no further correction.
 """
 
 from __future__ import annotations
@@ -31,6 +30,9 @@ CUTOFFS = {
     "repeat_rate": [0.48, 0.44, 0.4, 0.36, 0.32, 0.28, 0.24, 0.2, 0.16, 0.12],
     "word_length": [14.0, 12.0, 11.0, 10.0, 9.5, 9.0, 8.5, 8.0, 7.6, 7.3],
 }
+# The order in which cutoffs are lowered: the most lenient one of every rule first.
+STEPS = [(name, cuts[i]) for i in range(max(map(len, CUTOFFS.values())))
+         for name, cuts in CUTOFFS.items() if i < len(cuts)]
 _INDEX_BITS = 21
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
@@ -159,29 +161,22 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "la
         F.min(F.coalesce("quality", F.lit(0))).alias("_quality")).where("_quality = 1").select("doc_id")
     m = F.col("_m")
     rates = rule_rates(m)
-    # A rule's step: how many of its cutoffs, from the strict end, the rate exceeds.
-    steps = [F.struct(F.lit(name).alias("rule"), sum(
-        (F.when(rates[name] > c, 1).otherwise(0) for c in CUTOFFS[name]), F.lit(0)).alias("step"))
-        for name in CUTOFFS]
+    # The first step from which on a document is rejected; none for a document within all cutoffs.
+    step = F.coalesce(*[F.when(rates[name] > c, k) for k, (name, c) in enumerate(STEPS)], F.lit(len(STEPS)))
     holdout = (measured.where(~base_failed(m)).join(good, "doc_id", "left_semi")
-               .select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.inline(F.array(*steps))))
-    counts = holdout.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("stratum", "rule").agg(
+               .select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), step.alias("step")))
+    counts = holdout.groupBy("stratum", "step").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("by_step"), F.sum("n").alias("n"))
-    pairs = totals.withColumn("pairs", F.count(F.lit(1)).over(Window.partitionBy()))
-    grid = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(len(cuts) - i).alias("above"),
-                              F.lit(c).alias("cutoff"), F.lit(i).alias("position"))
-                     for name, cuts in CUTOFFS.items() for i, c in enumerate(cuts)])
-    tests = pairs.select("*", F.filter(grid, lambda g: g["rule"] == F.col("rule")).alias("grid")).select(
-        "stratum", "rule", "n", "pairs", "by_step", F.inline("grid").alias("_r", "above", "cutoff", "position"))
-    # The cutoff at `position` is exceeded by rates that exceed at least `above` cutoffs,
-    # because a rate over a lenient cutoff is over every stricter one too.
+    strata = totals.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))
+    grid = F.array(*[F.struct(F.lit(k).alias("position"), F.lit(name).alias("rule"), F.lit(c).alias("cutoff"))
+                     for k, (name, c) in enumerate(STEPS)])
+    tests = strata.select("stratum", "n", "strata", "by_step", F.inline(grid))
     rejected = F.aggregate(F.map_entries("by_step"), F.lit(0).cast("bigint"), lambda total, e: total + F.when(
-        e["key"] >= F.col("above"), e["value"]).otherwise(0))
-    p_value = binomial_tail(F.col("rejected"), F.col("n"), max_false_rejection / len(CUTOFFS))
-    tested = tests.withColumn("rejected", rejected).withColumn(
-        "passed", p_value <= (1 - confidence) / F.col("pairs"))
-    in_turn = Window.partitionBy("stratum", "rule").orderBy("position")
+        e["key"] <= F.col("position"), e["value"]).otherwise(0))
+    tested = tests.withColumn("rejected", rejected).withColumn("passed", binomial_tail(
+        F.col("rejected"), F.col("n"), max_false_rejection) <= (1 - confidence) / F.col("strata"))
+    in_turn = Window.partitionBy("stratum").orderBy("position")
     chosen = tested.withColumn("all_passed", F.min("passed").over(in_turn)).where("all_passed")
     return chosen.groupBy("stratum").agg(*[
         F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"_{name}") for name in CUTOFFS])

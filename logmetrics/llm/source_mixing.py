@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import keeps_columns, let, stored, text_or_empty
+from logmetrics.llm.common import keeps_columns, let, split_text_words, stored, text_or_empty
 from logmetrics.sources import read_table
 
 BUCKETS = 4096
@@ -25,8 +25,8 @@ MAX_DOMAINS = 256
 
 
 def _word_buckets(text: Column) -> Column:
-    """Hash buckets of a text's words (pieces between single spaces)."""
-    return F.transform(F.split(text, " "), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    """Hash buckets of a text's words."""
+    return F.transform(split_text_words(text), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
 def _numbers(values: list[float]) -> Column:
@@ -72,7 +72,7 @@ def posterior(text: Column, classifier: dict[str, list[float]], evidence: int =
     ``evidence`` independent words; that keeps memberships soft.
     """
     def softmax(buckets: Column) -> Column:
-        weight = F.least(F.lit(float(evidence)), F.size(buckets).cast("double")) / F.size(buckets)
+        weight = F.least(F.lit(float(evidence)), F.size(buckets).cast("double")) / F.greatest(F.size(buckets), F.lit(1))
         logs = F.array(*[_likelihood(buckets, w) * weight for w in classifier.values()])
         return let(logs, lambda x: let(F.transform(x, lambda v: F.exp(v - F.array_max(x))), lambda e: F.transform(
             e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda total, u: total + u))))
@@ -81,12 +81,13 @@ def posterior(text: Column, classifier: dict[str, list[float]], evidence: int =
 
 
 def membership(docs: DataFrame, classifier: dict[str, list[float]]) -> DataFrame:
-    """``docs`` with ``_tokens`` (pieces between spaces) and the posterior ``_p``.
+    """``docs`` with ``_tokens`` (its words) and the posterior ``_p``.
 
-    A null or empty text counts as one token of evenly unclear membership.
+    A text without words counts as one token of evenly unclear membership.
     """
     text = text_or_empty()
-    return docs.withColumns({"_tokens": F.size(F.split(text, " ")).cast("double"), "_p": posterior(text, classifier)})
+    tokens = F.greatest(F.size(split_text_words(text)), F.lit(1)).cast("double")
+    return docs.withColumns({"_tokens": tokens, "_p": posterior(text, classifier)})
 
 
 def document_rate(prices: list[float], least_rate: float) -> Column:

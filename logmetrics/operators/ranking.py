@@ -29,12 +29,13 @@ def _as_col(c: str | Column) -> Column:
 
 def with_positions(df: DataFrame, order: list[str | Column],
                    groups: list[str] | None = None, name: str = "position",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` (within each group, if given).
 
     Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``;
     NULL is a group like any other. Give a total order (end with unique
-    columns) for a deterministic result.
+    columns) for a deterministic result, and ``kind="bigint"`` where a group
+    may hold more than two billion rows.
 
     The sorted rows are written to the shared folder with their partition and
     row index, and both the counts and the result are read from that copy.
@@ -65,7 +66,7 @@ def with_positions(df: DataFrame, order: list[str | Column],
     same = F.col("_pid") == F.col("_spid")
     for i, g in enumerate(groups):
         same = same & F.col(g).eqNullSafe(F.col(f"_s{i}"))
-    position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")
+    position = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast(kind)
     return rows.join(stats, same).select(*[F.col(c) for c in df.columns], position.alias(name))
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,25 @@ def pa_type(kind: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(kind))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole groups from a stream of batches sorted by their first column, an integer.
+
+    Each holds about one batch, or one group where that is longer.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        start = int(np.searchsorted(keys, keys[-1]))
+        if start or (held and held[-1].column(0)[-1].as_py() != keys[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is evaluated once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -9,6 +9,7 @@ from logmetrics.functions import utc_day
 from logmetrics.operators import ranges
 from logmetrics.operators.aggregates import geometric_mean, register_geomean
 from logmetrics.operators.ranking import top_n_per_group, with_positions
+from logmetrics.operators.recommend import recommend
 from logmetrics.plans.common import orders, quarantine, rule_index, written
 from logmetrics.sources.jdbc import Database, session_database
 
@@ -108,6 +109,11 @@ def user_tags(spark: SparkSession, folder: str) -> DataFrame:
     return tag_users(orders(spark, folder).rows)
 
 
+def product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k products that suit each user best among those they have not bought yet."""
+    return recommend(orders(spark, folder).rows, k)
+
+
 def category_price_geomean(spark: SparkSession, folder: str) -> DataFrame:
     """Geometric mean of prices per category; also registers SQL ``geomean``."""
     register_geomean(spark)

@@ -114,3 +114,20 @@ SELECT "user" AS key, txt AS value FROM typed JOIN mf USING (topic, "partition",
 TOPIC_MESSAGE_DUMP_SQL = """
 SELECT DISTINCT topic, "partition", "offset", CAST(key AS VARCHAR) AS key, CAST(value AS VARCHAR) AS value
 FROM (SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value FROM order_messages)"""
+
+PRODUCT_RECOMMENDATIONS_SQL = _WITH + """,
+bought AS (SELECT DISTINCT "user", product FROM typed),
+buyers AS (SELECT product, count(*) AS b FROM bought GROUP BY product),
+alike AS (
+  SELECT x.product AS p, y.product AS q, count(*) / sqrt(any_value(a.b) * any_value(c.b)) AS likeness
+  FROM bought x JOIN bought y ON x."user" = y."user" AND x.product <> y.product
+  JOIN buyers a ON a.product = x.product JOIN buyers c ON c.product = y.product GROUP BY ALL
+),
+scores AS (
+  SELECT b."user", q AS product, round(sum(likeness), 6) AS score
+  FROM bought b JOIN alike ON b.product = p
+  WHERE NOT EXISTS (FROM bought o WHERE o."user" = b."user" AND o.product = q) GROUP BY ALL
+)
+SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY score DESC, product) AS INTEGER) AS position,
+       product, score
+FROM scores QUALIFY position <= 5"""

@@ -14,9 +14,10 @@ per-point de-duplication afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmetrics.operators.ranking import with_positions
@@ -85,6 +86,31 @@ def merge_segments(segments: DataFrame) -> DataFrame:
     return starts.join(ends, "position").select("lo", "hi", "province", "city")
 
 
+def prefixes(lo: Column, hi: Column) -> Column:
+    """The fewest network prefixes that cover exactly the addresses from ``lo`` to ``hi``,
+    as an array of (first, length).
+
+    The range is cut at its address with the most trailing zero bits. On the
+    way up to the cut, blocks grow, one for each bit set in the distance; on
+    the way from it to the end, they shrink in the same way.
+    """
+    end = hi + 1
+    bits = F.length(F.bin(lo.bitwiseXOR(end))) - 1  # the highest bit in which the two differ
+    cut = _cleared(end, bits)
+
+    def blocks(distance: Column, first: Callable[[Column], Column]) -> Column:
+        chosen = F.filter(F.sequence(F.lit(0), F.lit(32)), lambda k: F.getbit(distance, k) == 1)
+        return F.transform(chosen, lambda k: F.struct(first(k).alias("first"), (32 - k).alias("length")))
+
+    up, down = cut - lo, end - cut
+    return F.concat(blocks(up, lambda k: lo + up - _cleared(up, k)), blocks(down, lambda k: cut + _cleared(down, k + 1)))
+
+
+def _cleared(number: Column, bits: Column) -> Column:
+    """``number`` with its lowest ``bits`` bits set to zero."""
+    return F.call_function("shiftleft", F.call_function("shiftright", number, bits), bits)
+
+
 @dataclass
 class RangeIndex:
     """Resolved segments plus the facts needed to plan the lookup join."""
@@ -143,6 +169,15 @@ def lookup(points: DataFrame, index: RangeIndex, ip: str = "ip_num",
     return out.drop("_pbucket", "_bucket", "_seg_lo", "_seg_hi", "_province", "_city")
 
 
+def segment_blocks(index: RangeIndex) -> DataFrame:
+    """One row per bucket with its segments (seg_lo, seg_hi, province) in ascending order.
+
+    A bucket holds at most 2^bits segments, and there are at most 2^(32 - bits) buckets.
+    """
+    return index.segments.groupBy("bucket").agg(
+        F.array_sort(F.collect_list(F.struct("seg_lo", "seg_hi", "province"))).alias("segments"))
+
+
 def range_join(points: DataFrame, intervals: DataFrame, ip: str = "ip_num",
                lo: str = "lo", hi: str = "hi", bits: int = DEFAULT_BITS,
                broadcast_intervals: bool = False) -> DataFrame:
@@ -160,7 +195,9 @@ def range_join(points: DataFrame, intervals: DataFrame, ip: str = "ip_num",
     return p.join(iv, cond, "inner").drop("_pbucket", "_ibucket")
 
 
-def measured_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES,
-                       row_bytes: int = 96) -> bool:
-    """Whether ``df`` is small enough to broadcast, from an exact row count."""
-    return df.count() * row_bytes <= limit_bytes
+def measured_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Whether ``df`` is small enough to broadcast, from an exact count of its rows and text bytes."""
+    texts = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    size = sum(texts, F.lit(_ROW_OVERHEAD + 8 * len(df.columns)))
+    total = df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    return total <= (DEFAULT_BROADCAST_BYTES if limit_bytes is None else limit_bytes)

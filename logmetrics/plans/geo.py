@@ -10,18 +10,21 @@ cross the network.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from urllib.parse import unquote
 
-import numpy as np
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logmetrics.functions import ipv4_from_number, utc_day, utc_hour
-from logmetrics.operators import ranges
+from logmetrics.operators import parse, ranges
 from logmetrics.operators.ranking import top_k, top_n_per_group
+from logmetrics.operators.sessions import gap_micros, slot_start, with_session_start
 from logmetrics.plans.common import access_lines, quarantine, rule_index, rules, valid_rules, written
 from logmetrics.session import run_folder
+from logmetrics.sources import read_lines
 from logmetrics.sources.jdbc import Database, session_database
 
 
@@ -88,34 +91,35 @@ def province_visits_range_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_province_function(spark: SparkSession, index: ranges.RangeIndex,
                                name: str = "ip_province", default: str = "unknown") -> None:
-    """Register ``name(ip_num BIGINT) -> STRING`` as a SQL function.
-
-    The resolved segments are disjoint, so sorted by start they answer a
-    lookup by binary search. They are shipped once per executor as a
-    broadcast variable, only when the index's size check allows
-    broadcasting; the function is an Arrow-batched pandas UDF that looks up
-    a whole batch of addresses with one ``numpy.searchsorted``. (A SQL
-    function with a correlated subquery would be planned as a nested-loop
-    join of every address with every segment.)
+    """Register ``name(ip_num BIGINT) -> STRING`` as a SQL function, for rule tables of any size.
+
+    The function looks up the address's block of segments with a subquery
+    that Spark turns into an equality join, broadcast or shuffled as the size
+    of the index asks, and then halves its way to the address's segment. (A
+    subquery comparing the address with the bounds of segments would become
+    a join of every address with every segment.) NULL gives NULL.
     """
-    if not index.broadcast:
-        raise ValueError(f"{index.rows} rule segments are too large for a SQL function; "
-                         "use logmetrics.operators.ranges.lookup")
-    seg = index.segments.select("seg_lo", "seg_hi", "province").orderBy("seg_lo").toPandas()
-    arrays = (seg["seg_lo"].to_numpy(np.int64), seg["seg_hi"].to_numpy(np.int64),
-              seg["province"].to_numpy(object))
-    shipped = spark.sparkContext.broadcast(arrays)
-
-    def province_of(ip: pd.Series) -> pd.Series:
-        lo, hi, provinces = shipped.value
-        values = ip.fillna(-1).to_numpy(np.int64)
-        pos = np.searchsorted(lo, values, side="right") - 1
-        safe = pos.clip(0, max(len(lo) - 1, 0))
-        hit = (pos >= 0) & (len(lo) > 0) & (values <= (hi[safe] if len(hi) else values - 1))
-        out = np.where(hit, provinces[safe] if len(provinces) else default, default)
-        return pd.Series(out, dtype=object).where(ip.notna(), None)
-
-    spark.udf.register(name, F.pandas_udf(province_of, "string"))
+    path = run_folder(spark, "province_blocks")
+    ranges.segment_blocks(index).write.parquet(path)
+    view = f"{name}_blocks"
+    spark.read.parquet(path).createOrReplaceTempView(view)
+    # Largest step first: the place of the last segment that starts at or before the address.
+    steps = ", ".join(str(1 << b) for b in range(index.bits, -1, -1))
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_in_block(
+            segments ARRAY<STRUCT<seg_lo BIGINT, seg_hi BIGINT, province STRING>>, ip BIGINT) RETURNS STRING RETURN
+        transform(array(aggregate(array({steps}), -1, (at, step) ->
+                        CASE WHEN get(segments, at + step).seg_lo <= ip THEN at + step ELSE at END)),
+                  at -> CASE WHEN ip <= get(segments, at).seg_hi THEN get(segments, at).province END)[0]""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip BIGINT) RETURNS STRING RETURN
+        CASE WHEN ip IS NOT NULL THEN coalesce({name}_in_block(
+            (SELECT any_value(segments) FROM {view} WHERE bucket = shiftright(ip, {index.bits})), ip),
+            {_quoted(default)}) END""")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def province_visits_sql_function(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,25 +218,14 @@ def province_visits_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions(visits: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Visits of one address and agent without a pause longer than ``gap``.
-
-    Visits in the same time slot of length ``gap`` always share a session, so
-    they are first combined to one row per slot. Only these rows are put in
-    order per visitor: their number depends on the time span of the log, not
-    on the number of visits, which keeps even the busiest crawler small.
-    """
-    width = gap // timedelta(microseconds=1)
-    if width <= 0:
-        raise ValueError("gap must be positive")
+    """Visits of one address and agent without a pause longer than ``gap``."""
+    width = gap_micros(gap)
     visitor = ["ip_num", "user_agent"]
     at = F.unix_micros("ts")
-    per_host = visits.groupBy(*visitor, (at - F.pmod(at, F.lit(width))).alias("slot"), "host").agg(
+    per_host = visits.groupBy(*visitor, slot_start(at, width).alias("slot"), "host").agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"))
     slots = per_host.groupBy(*visitor, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy(*visitor).orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(in_order)
-    starts = slots.withColumn("start", F.when(pause.isNull() | (pause > width), F.col("first")))
-    starts = starts.select(*visitor, "slot", F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    starts = with_session_start(slots, visitor, width).select(*visitor, "slot", "start")
     return per_host.join(starts, [*visitor, "slot"]).groupBy(*visitor, "start", "host").agg(
         F.max("last").alias("last"), F.sum("n").alias("n")).groupBy(*visitor, "start").agg(
         F.max("last").alias("last"), F.sum("n").alias("n_visits"), F.count(F.lit(1)).alias("n_hosts")).select(
@@ -245,6 +238,62 @@ def visitor_sessions(spark: SparkSession, folder: str, gap: timedelta = timedelt
     return sessions(access_lines(spark, folder).rows, gap)
 
 
+def traffic_bursts(spark: SparkSession, folder: str, factor: float = 3, min_visits: int = 5) -> DataFrame:
+    """Hours in which a province sends more than ``factor`` times its hourly mean of the 24 hours before.
+
+    Hours without visits count as zero. The first day of the log has no full
+    day before it and gives no bursts.
+    """
+    hours = written(province_visits_per_hour(spark, folder), "visits_per_hour")
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    first = hours.agg(F.min(number)).first()[0]
+    # One row per province and hour: the window's size depends on the time span alone.
+    day_before = Window.partitionBy("province").orderBy(number).rangeBetween(-24, -1)
+    n_before = F.coalesce(F.sum("n").over(day_before), F.lit(0)).cast("bigint")
+    return hours.withColumn("n_before", n_before).where(
+        (number >= F.lit(first) + 24) & (F.col("n") >= min_visits)
+        & (F.col("n") * 24 > F.col("n_before") * F.lit(factor))).select("hour", "province", "n", "n_before")
+
+
+def visitor_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and province, a sketch of its distinct visitors (address and agent).
+
+    Sketches have a fixed size of at most 16 KB and can be merged: a visitor
+    who is in several of them still counts once.
+    """
+    lines = access_lines(spark, folder).rows.select("ts", "ip_num", "user_agent")
+    labelled = ranges.lookup(lines, rule_index(spark, folder), with_city=False)
+    return labelled.groupBy(utc_day(F.col("ts")).alias("day"), "province").agg(
+        F.hll_sketch_agg(F.xxhash64("ip_num", "user_agent"), 14).alias("visitors"))
+
+
+def visitors_between(summaries: DataFrame, first_day: str | date, last_day: str | date) -> DataFrame:
+    """Estimated distinct visitors per province from ``first_day`` to ``last_day``, from the summaries alone.
+
+    The standard error is below 1%. Provinces without visits in the period have no row.
+    """
+    days = F.col("day").between(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date"))
+    return summaries.where(days).groupBy("province").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("visitors")).cast("double").alias("n_visitors_est"))
+
+
+def visitors_any_period(spark: SparkSession, folder: str, first_day: str | date = "2024-03-06",
+                        last_day: str | date = "2024-03-12") -> DataFrame:
+    """Save the log's daily visitor summaries, and answer one period from them."""
+    path = run_folder(spark, "visitor_summaries")
+    summaries = visitor_summaries(spark, folder)
+    summaries.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return visitors_between(spark.read.schema(summaries.schema).parquet(path), first_day, last_day)
+
+
+def address_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules as the fewest network prefixes, as firewalls and routers need them."""
+    found = ranges.merge_segments(rule_index(spark, folder).segments).select(
+        "province", "city", F.inline(ranges.prefixes(F.col("lo"), F.col("hi"))))
+    return found.select(F.concat_ws("/", ipv4_from_number(F.col("first")), F.col("length")).alias("prefix"),
+                        "province", "city")
+
+
 def top_client_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k addresses with the most lines, with their province."""
     per_ip = access_lines(spark, folder).rows.groupBy("ip_num").agg(
@@ -255,32 +304,56 @@ def top_client_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataF
                            "ip_num", "province", "n")
 
 
-def ingest_access_log(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Load raw access-log lines into a day-partitioned Parquet table.
+def _replace_folders(rows: DataFrame, path: str, by: list[str], loaded: set[str]) -> None:
+    """Write ``rows`` in partitions named by ``by``, in place of all that the ``loaded`` log folders wrote before.
+
+    Spark replaces the partitions that get new rows. Those of a loaded folder
+    that get none are then overwritten by an empty file each; there are none
+    unless a folder was corrected.
+    """
+    spark = rows.sparkSession
+
+    def files() -> set[str]:
+        try:
+            return set(spark.read.schema(rows.schema).parquet(path).inputFiles())
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return set()
+
+    before = files()
+    # Rebalancing gathers a partition's rows in few files and splits large ones.
+    (rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+    # Spark escapes partition values in folder names, and folder names in the list of files.
+    untouched = {unquote(file.rsplit("/", 1)[0]) for file in before & files()}
+    for folder in untouched:
+        if unquote(folder.rsplit("/log_folder=", 1)[1]) in loaded:
+            rows.drop(*by).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def ingest_access_log(lines: DataFrame, table_path: str, quarantine_path: str) -> StructType:
+    """Load raw access-log lines into a day-partitioned Parquet table, and return the table's schema.
 
     Valid rows go to ``table_path`` partitioned by the UTC day of their own
     stamp (a line filed under a later day still lands on its stamp's day) and
     by the log folder they come from; invalid lines go to ``quarantine_path``
-    by log folder, with their reason. Partitions are overwritten dynamically,
-    so loading a log folder again replaces what it wrote before and leaves
+    by log folder, with their reason. Loading a log folder again replaces
+    all that it wrote before, also on days that it no longer holds, and leaves
     the rows of other folders alone. Load the files of one folder together.
     """
-    from logmetrics.operators.parse import access_log_table as parse_access
-    parsed = parse_access(lines)
+    parsed = parse.access_log_table(lines)
     source = F.regexp_replace("file", "/[^/]*$", "").alias("log_folder")
+    loaded = {row["log_folder"] for row in lines.select(source).distinct().collect()}  # one per folder, not per file
     rows = parsed.rows.select("*", utc_day(F.col("ts")).alias("day"), source)
-    # Rebalancing gathers a partition's rows in few files and splits large ones.
-    (rows.hint("rebalance", "day", "log_folder").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "log_folder").parquet(table_path))
-    (parsed.rejects.select("*", source).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("log_folder").parquet(quarantine_path))
+    _replace_folders(rows, table_path, ["day", "log_folder"], loaded)
+    _replace_folders(parsed.rejects.select("*", source), quarantine_path, ["log_folder"], loaded)
+    return rows.schema
 
 
 def access_log_ingest(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Ingest the access log into a day-partitioned table and return its rows."""
-    from logmetrics.sources import read_lines
     base = table_path or run_folder(spark, "access_log_ingest")
-    lines = read_lines(spark, folder, "access_log")
-    ingest_access_log(lines, f"{base}/visits", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/visits").select(
+    schema = ingest_access_log(read_lines(spark, folder, "access_log"), f"{base}/visits", f"{base}/quarantine")
+    return spark.read.schema(schema).parquet(f"{base}/visits").select(
         "file", "ts", "ip", "ip_num", "host", "path", "user_agent", "referrer", "day")

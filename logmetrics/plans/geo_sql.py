@@ -142,3 +142,18 @@ numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ip_num, user_agent ORDER B
 SELECT ip_num, user_agent, min(ts) AS session_start, max(ts) AS session_end,
        count(*)::BIGINT AS n_visits, count(DISTINCT host)::BIGINT AS n_hosts
 FROM numbered GROUP BY ip_num, user_agent, session"""
+
+TRAFFIC_BURSTS_SQL = _WITH + """,
+h AS (SELECT date_trunc('hour', ts) AS hour, province, count(*)::BIGINT AS n
+      FROM lines JOIN labels USING (ip_num) GROUP BY ALL),
+b AS (
+  SELECT h.hour, h.province, h.n, CAST(coalesce(sum(e.n), 0) AS BIGINT) AS n_before
+  FROM h LEFT JOIN h e ON e.province = h.province AND e.hour < h.hour AND e.hour >= h.hour - INTERVAL 24 HOUR
+  GROUP BY ALL)
+SELECT hour, province, n, n_before FROM b
+WHERE n >= 5 AND n * 24 > 3 * n_before AND hour >= (SELECT min(hour) FROM h) + INTERVAL 24 HOUR"""
+
+# The exact numbers that visitors_any_period estimates.
+VISITORS_IN_PERIOD_SQL = _WITH + """
+SELECT province, count(DISTINCT (ip_num, user_agent)) AS n_visitors FROM lines JOIN labels USING (ip_num)
+WHERE CAST(ts AS DATE) BETWEEN DATE '2024-03-06' AND DATE '2024-03-12' GROUP BY province"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions import utc_day
 from logmetrics.operators import ranges
 from logmetrics.operators.aggregates import geometric_mean, register_geomean
-from logmetrics.operators.ranking import top_n_per_group, with_positions
+from logmetrics.operators.ranking import running_total, top_n_per_group, with_positions, with_previous
 from logmetrics.operators.recommend import recommend
 from logmetrics.plans.common import orders, quarantine, rule_index, written
 from logmetrics.sources.jdbc import Database, session_database
@@ -119,3 +121,85 @@ def category_price_geomean(spark: SparkSession, folder: str) -> DataFrame:
     register_geomean(spark)
     return orders(spark, folder).rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), geometric_mean(F.col("price")).alias("geomean"))
+
+
+MESSAGE_ORDER = ["ts", "topic", "partition", "offset"]
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the price at which the same product was ordered just before (NULL for its first order)."""
+    rows = orders(spark, folder).rows.select("topic", "partition", "offset", "product", "ts", "price")
+    return with_previous(rows, F.col("price"), MESSAGE_ORDER, ["product"], "previous_price")
+
+
+def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of order prices per category; both are prices that occur.
+
+    Orders are counted per price first, and the counts get a running total
+    that spreads a large category over many tasks.
+    """
+    counts = orders(spark, folder).rows.groupBy("category", "price").agg(F.count(F.lit(1)).alias("n"))
+    upto = written(running_total(counts, "n", ["price"], ["category"], "upto"), "price_counts")
+    totals = upto.groupBy("category").agg(F.sum("n").alias("n_orders"))
+    return upto.join(totals, "category").groupBy("category", "n_orders").agg(
+        F.min(F.when(F.col("upto") * 2 >= F.col("n_orders"), F.col("price"))).alias("median"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("n_orders") * 9, F.col("price"))).alias("p90"))
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by province, city and category with all subtotals; ``level`` names a row's grouping columns.
+
+    Orders are summed at the finest level first, so only those sums are
+    multiplied for the coarser levels.
+    """
+    rows = orders(spark, folder).rows.select("ip_num", "category", "price")
+    labelled = ranges.lookup(rows, rule_index(spark, folder))
+    finest = labelled.groupBy("province", "city", "category").agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("n"))
+    levels = [["province", "city", "category"], ["province", "city"], ["province", "category"], ["province"],
+              ["category"], []]
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels[0]])
+    return finest.groupingSets([[F.col(c) for c in names] for names in levels], *levels[0]).agg(
+        level.alias("level"), _revenue("revenue").alias("revenue"), F.sum("n").alias("n_orders")).select(
+        F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *levels[0], "revenue", "n_orders")
+
+
+def _fifths(users: DataFrame, value: str) -> DataFrame:
+    """One row with the lowest value of each score from 1 to 5, by the share of users below it."""
+    counts = users.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    upto = written(running_total(counts, "n", [value], name="upto"), "value_counts")
+    total = upto.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    score = (1 + F.floor((F.col("upto") - F.col("n")) * 5 / F.lit(total))).cast("int")
+    return upto.groupBy(score.alias("score")).agg(F.min(value).alias("lowest")).agg(
+        F.collect_list(F.struct("score", "lowest")).alias(f"{value}_scores"))
+
+
+def user_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Users scored from 1 to 5 by how recently, how often and for how much they buy.
+
+    A score is 1 plus the number of whole fifths of all users whose value is lower.
+    """
+    users = written(orders(spark, folder).rows.groupBy("user").agg(
+        F.max("ts").alias("last_order"), F.count(F.lit(1)).alias("n_orders"), _revenue().alias("spend")), "user_values")
+    scored = users
+    for value, name in (("last_order", "recency"), ("n_orders", "frequency"), ("spend", "monetary")):
+        own = F.col(value)
+        reached = F.filter(f"{value}_scores", lambda s: s["lowest"] <= own)
+        # The scores are a single row.
+        scored = scored.crossJoin(F.broadcast(_fifths(users, value))).withColumn(
+            name, F.array_max(F.transform(reached, lambda s: s["score"])))
+    return scored.select(*users.columns, "recency", "frequency", "monetary")
+
+
+def order_location_alerts(spark: SparkSession, folder: str, window: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Orders from another province than the user's order just before, at most ``window`` earlier.
+
+    Orders from addresses outside every rule are left out first.
+    """
+    rows = orders(spark, folder).rows.select(*MESSAGE_ORDER, "user", "ip_num")
+    known = ranges.lookup(rows, rule_index(spark, folder), default=None, with_city=False).where("province is not null")
+    before = with_previous(known, F.struct("ts", "province"), MESSAGE_ORDER, ["user"], "previous")
+    pause = F.unix_micros("ts") - F.unix_micros("previous.ts")
+    return before.where((F.col("previous.province") != F.col("province"))
+                        & (pause <= window // timedelta(microseconds=1))).select(
+        "topic", "partition", "offset", "user", "ts", "province", F.col("previous.ts").alias("previous_ts"),
+        F.col("previous.province").alias("previous_province"))

@@ -131,3 +131,48 @@ scores AS (
 SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY score DESC, product) AS INTEGER) AS position,
        product, score
 FROM scores QUALIFY position <= 5"""
+
+PRICE_CHANGES_SQL = _WITH + """
+SELECT topic, "partition", "offset", product, ts, price,
+       lag(price) OVER (PARTITION BY product ORDER BY ts, topic, "partition", "offset") AS previous_price FROM typed"""
+
+PRICE_QUANTILES_SQL = _WITH + """
+SELECT category, count(*)::BIGINT AS n_orders, quantile_disc(price, 0.5) AS median, quantile_disc(price, 0.9) AS p90
+FROM typed GROUP BY category"""
+
+REVENUE_SUBTOTALS_SQL = _GEO + """,
+o AS (SELECT province, city, category, price FROM typed JOIN olabels USING (ip_num)),
+levels AS (
+  SELECT 'province,city,category' AS level, province, city, category, price FROM o
+  UNION ALL SELECT 'province,city', province, city, NULL, price FROM o
+  UNION ALL SELECT 'province,category', province, NULL, category, price FROM o
+  UNION ALL SELECT 'province', province, NULL, NULL, price FROM o
+  UNION ALL SELECT 'category', NULL, NULL, category, price FROM o
+  UNION ALL SELECT 'total', NULL, NULL, NULL, price FROM o)
+SELECT level, province, city, category, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue, count(*)::BIGINT AS n_orders
+FROM levels GROUP BY level, province, city, category"""
+
+USER_VALUE_SCORES_SQL = _WITH + """,
+u AS (SELECT "user", max(ts) AS last_order, count(*)::BIGINT AS n_orders,
+             CAST(sum(price) AS DECIMAL(38, 2)) AS spend FROM typed GROUP BY "user"),
+l AS (SELECT *, rank() OVER (ORDER BY last_order) - 1 AS r, rank() OVER (ORDER BY n_orders) - 1 AS f,
+             rank() OVER (ORDER BY spend) - 1 AS m, count(*) OVER () AS n FROM u)
+SELECT "user", last_order, n_orders, spend, CAST(1 + 5 * r // n AS INTEGER) AS recency,
+       CAST(1 + 5 * f // n AS INTEGER) AS frequency, CAST(1 + 5 * m // n AS INTEGER) AS monetary FROM l"""
+
+ORDER_LOCATION_ALERTS_SQL = _GEO + """,
+known AS (SELECT typed.*, province FROM typed JOIN olabels USING (ip_num) WHERE NOT uncovered),
+before AS (
+  SELECT topic, "partition", "offset", "user", ts, province, lag(ts) OVER w AS previous_ts,
+         lag(province) OVER w AS previous_province
+  FROM known WINDOW w AS (PARTITION BY "user" ORDER BY ts, topic, "partition", "offset"))
+SELECT * FROM before WHERE previous_province <> province AND ts - previous_ts <= INTERVAL 1 HOUR"""
+
+ORDER_SESSIONS_SQL = _WITH + """,
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY "user" ORDER BY ts) <= INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS begins FROM typed),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY "user" ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS n_orders,
+       CAST(sum(price) AS DECIMAL(38, 2)) AS revenue
+FROM numbered GROUP BY "user", session"""

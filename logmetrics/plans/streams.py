@@ -9,18 +9,21 @@ stopped; without ``base``, a job starts anew.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from logmetrics.operators import parse
+from logmetrics.operators.sessions import gap_micros, with_session_start
 from logmetrics.plans.common import rule_index
 from logmetrics.plans.games import midnight_bounds
 from logmetrics.session import run_folder
 from logmetrics.sources import read_table
 from logmetrics.sources.topics import publish_to_folder, read_folder_topic
 from logmetrics.streaming import jobs
-from logmetrics.streaming.stores import BatchFolderStore, CounterStore
+from logmetrics.streaming.stores import BatchFolderStore, CounterStore, TotalsStore
 
 
 def _run(query) -> None:
@@ -64,26 +67,22 @@ def stream_province_visits(spark: SparkSession, folder: str, base: str | None =
     base = base or run_folder(spark, "streams/province_visits")
     index = rule_index(spark, folder)
     parsed = parse.access_log_table(jobs.table_stream(spark, folder, "access_log"))
-    store = BatchFolderStore(f"{base}/store")
+    store = TotalsStore(f"{base}/store", ["province"])
     totals = jobs.start(jobs.province_totals(parsed.rows, index), f"{base}/checkpoint", store=store)
     rejects = jobs.start_append_files(parsed.rejects, f"{base}/quarantine", f"{base}/checkpoint_q")
     _run(totals)
     _run(rejects)
-    schema = StructType([StructField("province", StringType()), StructField("n", LongType())])
-    return (store.read(spark, schema).groupBy("province")
-            .agg(F.max_by("n", "batch_id").alias("n")))
+    return store.current(spark, StructType([StructField("province", StringType()), StructField("n", LongType())]))
 
 
 def stream_subject_teacher_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Running visits per (subject, teacher) from URL lines read as a stream."""
     base = base or run_folder(spark, "streams/subject_teacher_counts")
     visits = parse.url_visits(jobs.table_stream(spark, folder, "url_log")).rows
-    store = BatchFolderStore(f"{base}/store")
+    store = TotalsStore(f"{base}/store", ["subject", "teacher"])
     _run(jobs.start(jobs.pair_totals(visits), f"{base}/checkpoint", store=store))
-    schema = StructType([StructField("subject", StringType()), StructField("teacher", StringType()),
-                         StructField("n", LongType())])
-    return (store.read(spark, schema).groupBy("subject", "teacher")
-            .agg(F.max_by("n", "batch_id").alias("n")))
+    return store.current(spark, StructType([StructField("subject", StringType()), StructField("teacher", StringType()),
+                                            StructField("n", LongType())]))
 
 
 def stream_game_events_between(spark: SparkSession, folder: str, start_date: str = "2024-03-06",
@@ -92,10 +91,10 @@ def stream_game_events_between(spark: SparkSession, folder: str, start_date: str
     base = base or run_folder(spark, "streams/game_events_between")
     events = parse.game_event_times(jobs.table_stream(spark, folder, "game_log"))
     counted = jobs.count_where(events, midnight_bounds(F.col("ts"), start_date, end_date))
-    store = BatchFolderStore(f"{base}/store")
+    store = TotalsStore(f"{base}/store", [])
     _run(jobs.start(counted, f"{base}/checkpoint", store=store))
-    rows = store.read(spark, StructType([StructField("n", LongType())]))
-    return rows.agg(F.coalesce(F.max_by("n", "batch_id"), F.lit(0).cast("long")).alias("n"))
+    total = store.current(spark, StructType([StructField("n", LongType())]))
+    return total.select(F.coalesce("n", F.lit(0).cast("long")).alias("n"))
 
 
 def topic_message_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,3 +168,37 @@ def ingested_orders(spark: SparkSession, store: BatchFolderStore, schema: Struct
 def word_counter_content(spark: SparkSession, store: CounterStore) -> DataFrame:
     """The store's word counters as (metric, key, value)."""
     return store.current(spark, LongType())
+
+
+SLOT_TOTALS = StructType([
+    StructField("user", StringType()), StructField("slot", LongType()), StructField("first", LongType()),
+    StructField("last", LongType()), StructField("n_orders", LongType()), StructField("revenue", DecimalType(38, 2))])
+
+
+def run_order_sessions(spark: SparkSession, messages: DataFrame, base: str, gap: timedelta = timedelta(minutes=30),
+                       dedup_watermark: str | None = None) -> TotalsStore:
+    """Keep what sessions are made of up to date with a message stream: orders per user and time slot.
+
+    Totals of a slot can grow at any time, so orders may arrive in any order
+    and however late; :func:`order_sessions_content` joins slots to sessions.
+    Keep the same ``gap`` for the life of ``base``. Invalid messages are
+    quarantined under ``base/quarantine``.
+    """
+    parsed = jobs.parsed_orders(messages, dedup_watermark)
+    store = TotalsStore(f"{base}/store", ["user", "slot"])
+    totals = jobs.start(jobs.slot_totals(parsed.rows, gap), f"{base}/checkpoint", store=store)
+    rejects = jobs.start_append_files(parsed.rejects, f"{base}/quarantine", f"{base}/checkpoint_q")
+    _run(totals)
+    _run(rejects)
+    return store
+
+
+def order_sessions_content(spark: SparkSession, store: TotalsStore,
+                           gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The sessions so far: each user's orders without a pause longer than ``gap``."""
+    slots = with_session_start(store.current(spark, SLOT_TOTALS), ["user"], gap_micros(gap))
+    return slots.groupBy("user", "start").agg(
+        F.max("last").alias("last"), F.sum("n_orders").alias("n_orders"),
+        F.sum("revenue").cast(DecimalType(38, 2)).alias("revenue")).select(
+        "user", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+        "n_orders", "revenue")

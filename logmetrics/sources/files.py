@@ -47,6 +47,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "multiLine": "true",
+    "lineSep": "\n",  # a carriage return inside a value stays one
 }
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
 FORMATS = ("csv", "json", "parquet")

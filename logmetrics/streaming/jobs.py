@@ -10,13 +10,17 @@ together. Totals cover all time: there is no window and no watermark.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmetrics.functions import split_words
 from logmetrics.operators import parse, ranges
-from logmetrics.streaming.stores import BatchFolderStore
+from logmetrics.operators.sessions import gap_micros, slot_start
+from logmetrics.streaming.stores import BatchFolderStore, TotalsStore
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
@@ -42,21 +46,27 @@ def parquet_stream(spark: SparkSession, folder: str, schema, name: str | None =
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` read as a stream.
+    """The table ``<folder>/<name>.parquet`` read as a stream, or the lines of the
+    text files under ``<folder>/<name>`` where there is none.
 
     A table is a single file or a folder of files. Streams read folders only,
     so a single file is picked out of the folder that holds it.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    table = spark.read.parquet(path)
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return text_stream(spark, path[:-len(".parquet")], max_files_per_trigger)
     if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
         return parquet_stream(spark, folder, table.schema, name, max_files_per_trigger)
     return parquet_stream(spark, path, table.schema, None, max_files_per_trigger)
 
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files arriving under ``path`` as (file, line)."""
-    reader = spark.readStream
+    """Lines of text files arriving anywhere under ``path`` as (file, line)."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
@@ -125,6 +135,14 @@ def pair_totals(visits: DataFrame) -> DataFrame:
     return visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("n"))
 
 
+def slot_totals(orders: DataFrame, gap: timedelta) -> DataFrame:
+    """Running first and last time, orders and revenue per user and time slot as long as ``gap``."""
+    at = F.unix_micros("ts")
+    return orders.groupBy("user", slot_start(at, gap_micros(gap)).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n_orders"),
+        F.sum("price").cast(REVENUE_TYPE).alias("revenue"))
+
+
 def count_where(events: DataFrame, cond: Column) -> DataFrame:
     """A running count of events satisfying ``cond`` (one row, n)."""
     return events.where(cond).groupBy().agg(F.count(F.lit(1)).alias("n"))
@@ -146,7 +164,7 @@ def unique_messages(messages: DataFrame, dedup_watermark: str | None = None) ->
 
 # Sinks -----------------------------------------------------------------
 
-def start(df: DataFrame, checkpoint: str, *, store: BatchFolderStore | None = None,
+def start(df: DataFrame, checkpoint: str, *, store: BatchFolderStore | TotalsStore | None = None,
           batch_fn=None, mode: str = "update", trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start ``df`` into a store (or a ``foreachBatch`` function) with a checkpoint."""

@@ -14,7 +14,7 @@ from logmetrics.sources import catalog
 from logmetrics.sources.files import FORMATS, read_files, write_files
 from logmetrics.sources.jdbc import Database
 from logmetrics.streaming import jobs
-from logmetrics.streaming.stores import BatchFolderStore, CounterStore
+from logmetrics.streaming.stores import CounterStore
 
 LINES_A = ["red green", "red blue", "", "   ", " lead  double "]
 LINES_B = ["green red", "grey", "blue blue"]
@@ -99,10 +99,28 @@ def test_counter_snapshots_replace_old_batches(spark, scratch):
             store.write(batch(*totals), i)
     assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
     # Batches behind the latest snapshot are no longer read.
-    BatchFolderStore(f"{scratch}/store").write(batch(("old", 999)), 0)
+    batch(("old", 999)).write.mode("overwrite").parquet(f"{scratch}/store/batches/slot=1/batch_id=1")
     assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
 
 
+def test_totals_of_many_batches_stay_in_few_folders(spark, scratch):
+    store = CounterStore(f"{scratch}/store", snapshot_every=3)
+
+    def write(i):
+        store.write(spark.createDataFrame([("word", f"k{i % 7}", i), ("word", "all", i)],
+                                          "metric string, key string, value bigint"), i)
+
+    want = {}
+    for i in range(40):
+        write(i)
+        want |= {f"k{i % 7}": i, "all": i}
+        if i in (11, 12, 38):  # replayed at, after and before a snapshot
+            write(i)
+            assert {r["key"]: r["value"] for r in store.current(spark, LongType()).collect()} == want
+    assert {r["key"]: r["value"] for r in store.current(spark, LongType()).collect()} == want
+    assert len([f for _, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]) <= 8 * 4
+
+
 def test_counter_store_keeps_latest_value(spark, scratch):
     store = CounterStore(f"{scratch}/store")
     assert store.current(spark, LongType()).count() == 0
@@ -139,7 +157,7 @@ def test_save_mode_sequence(spark, derby):
 def test_files_round_trip_keep_values(spark, scratch):
     ts = datetime(2024, 1, 2, 3, 4, 5, 678901, tzinfo=timezone.utc)
     rows = [(1, 'Bo, "the" Jr.', 20, None, "xa ", ts), (2, "  李雷  ", None, 170, None, None),
-            (3, "", 5, 150, "XA", ts)]
+            (3, "", 5, 150, "XA", ts), (4, "two\r\nlines\rand\na half", 6, 151, "\r\n", ts)]
     df = spark.createDataFrame(rows, "id long, name string, age int, height int, country_code string, "
                                      "updated_at timestamp")
     for fmt in FORMATS:

@@ -63,6 +63,36 @@ def test_loading_one_log_folder_again_changes_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/bad").count() == 1
 
 
+def test_corrected_log_folder_leaves_no_old_rows(spark, scratch):
+    def load(*lines):
+        df = spark.createDataFrame(lines, "file string, line string")
+        geo.ingest_access_log(df, f"{scratch}/visits", f"{scratch}/bad")
+        return (sorted((r["ip"], str(r["day"])) for r in spark.read.parquet(f"{scratch}/visits").collect()),
+                sorted(r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()))
+    def line(folder, day, ip):
+        return f"{folder}/s.log", f"202403{day:02}120000000000000|{ip}|h|/|a|r|"
+    odd = "file:/logs/a b%2F=5"  # a folder name that Spark must escape
+    load(line(odd, 5, "1.1.1.1"), line(odd, 6, "1.1.1.2"), (f"{odd}/s.log", "bad"), line("other", 6, "2.2.2.2"), ("other/s.log", "worse"))
+    assert load(line(odd, 5, "1.1.1.3")) == ([("1.1.1.3", "2024-03-05"), ("2.2.2.2", "2024-03-06")], ["worse"])
+    assert load((f"{odd}/s.log", "bad")) == ([("2.2.2.2", "2024-03-06")], ["bad", "worse"])
+
+
+@pytest.mark.parametrize("lines", [[], [("f/s.log", "bad"), ("f/s.log", "")]])
+def test_log_without_valid_lines_loads(spark, scratch, lines):
+    spark.createDataFrame(lines, "file string, line string").write.parquet(f"{scratch}/access_log.parquet")
+    assert geo.access_log_ingest(spark, scratch, f"{scratch}/out").collect() == []
+    assert geo.access_log_ingest(spark, scratch, f"{scratch}/out").collect() == []
+
+
+def test_streams_read_text_folders(spark, scratch):
+    os.makedirs(f"{scratch}/word_lines/2024/03")
+    for name, text in (("a.txt", "red green\nred\n"), ("2024/03/b.txt", "green blue\r\n\n")):
+        with open(f"{scratch}/word_lines/{name}", "w", newline="") as f:
+            f.write(text)
+    got = streams.stream_running_word_count(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [("", 1), ("blue", 1), ("green", 2), ("red", 2)]
+
+
 def test_changed_rules_are_noticed(spark, scratch):
     def rules(province):
         line = f"a|b|16777216|33554431|x|y|{province}|c|d|e|f|g|h|1|2"

@@ -14,12 +14,13 @@ from datetime import date, datetime, timedelta, timezone
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmetrics.functions import ipv4_from_number, utc_day, utc_hour
 from logmetrics.operators import parse, ranges
+from logmetrics.operators.influence import influence
 from logmetrics.operators.ranking import top_k, top_n_per_group
 from logmetrics.operators.sessions import gap_micros, slot_start, with_session_start
 from logmetrics.plans.common import access_lines, quarantine, rule_index, rules, valid_rules, written
@@ -294,6 +295,30 @@ def address_prefixes(spark: SparkSession, folder: str) -> DataFrame:
                         "province", "city")
 
 
+def page_links(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages that visits lead to or come from (node), and the links between them (source, target, n).
+
+    A page is a host and path without the query. A visit is a link from the
+    page that its referrer names, if that is a web address of another page.
+    """
+    def page(text: Column) -> Column:
+        return F.substring_index(text, "?", 1)
+
+    referrer = F.col("referrer")
+    named = F.when(referrer.startswith("http://"), page(F.substring(referrer, 8, 2**31 - 1))).when(
+        referrer.startswith("https://"), page(F.substring(referrer, 9, 2**31 - 1)))
+    pairs = written(visits.select(named.alias("source"), page(F.concat("host", "path")).alias("target")).groupBy(
+        "source", "target").agg(F.count(F.lit(1)).alias("n")), "page_pairs")
+    pages = pairs.select(F.explode(F.array("source", "target")).alias("node")).where("node is not null").distinct()
+    return pages, pairs.where("source <> target")
+
+
+def page_influence(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """Pages by the share of a random reader's time that referrers bring them; the shares sum to 1."""
+    pages, links = page_links(access_lines(spark, folder).rows)
+    return influence(pages, links, damping).withColumnRenamed("node", "page")
+
+
 def top_client_addresses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k addresses with the most lines, with their province."""
     per_ip = access_lines(spark, folder).rows.groupBy("ip_num").agg(

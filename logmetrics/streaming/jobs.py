@@ -23,7 +23,6 @@ from logmetrics.operators.sessions import gap_micros, slot_start
 from logmetrics.streaming.stores import BatchFolderStore, TotalsStore
 
 AVAILABLE_NOW = {"availableNow": True}
-EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 REVENUE_TYPE = "decimal(38,2)"
 
 
@@ -72,12 +71,6 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket as (file, line); not replayable, for trials only."""
-    return (spark.readStream.format("socket").option("host", host).option("port", port).load()
-            .select(F.lit(f"socket://{host}:{port}").alias("file"), F.col("value").alias("line")))
-
-
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str,
                    starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """Messages of Kafka topics from the earliest offset, in the Kafka schema
@@ -184,13 +177,6 @@ def start_append_files(df: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def console_preview(df: DataFrame, mode: str = "update", rows: int = 20,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Print the head of every batch, every 5 seconds by default, until stopped."""
-    return (df.writeStream.format("console").outputMode(mode).option("numRows", rows)
-            .option("truncate", "false").trigger(**(trigger or EVERY_5_SECONDS)).start())
-
-
 def per_batch_word_counts(store: BatchFolderStore):
     """A ``foreachBatch`` function counting words within each batch only."""
     def write(batch: DataFrame, batch_id: int) -> None:

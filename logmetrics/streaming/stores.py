@@ -44,7 +44,8 @@ class TotalsStore:
     ``snapshot_every`` batches, the totals of all keys are saved as well, in
     whichever of two folders does not hold the latest snapshot. So a batch is
     overwritten only after a complete snapshot has taken in its totals, and
-    readers open the latest snapshot and the batches after it only.
+    readers open the latest snapshot and the batches after it only. Totals
+    may have any columns but ``store_slot`` and ``batch_id``, which name the folders.
     """
 
     def __init__(self, path: str, keys: list[str], snapshot_every: int = 50):
@@ -63,7 +64,7 @@ class TotalsStore:
 
     def _put(self, df: DataFrame, kind: str, slot: int, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(f"{self.path}/{kind}/slot={slot}"))
+         .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(f"{self.path}/{kind}/store_slot={slot}"))
 
     def _totals(self, spark: SparkSession, schema: StructType, last: int | None = None) -> tuple:
         """The snapshot used, as (batch, slot), and the totals after batch ``last`` (default: the latest stored one).
@@ -72,7 +73,7 @@ class TotalsStore:
         the stream went on after them, and no replay is rewriting them.
         """
         full = StructType([StructField(f.name, f.dataType) for f in schema.fields]
-                          + [StructField("slot", IntegerType()), StructField("batch_id", LongType())])
+                          + [StructField("store_slot", IntegerType()), StructField("batch_id", LongType())])
         rows, saved = (_stored_rows(spark, f"{self.path}/{kind}", full) for kind in ("batches", "snapshots"))
         if last is None:
             last = max((batch for batch, _ in _places(rows)), default=-1)
@@ -80,7 +81,7 @@ class TotalsStore:
         after = F.col("batch_id") > (base[0] if base else -1)
         known = rows.where(after & (F.col("batch_id") <= last))
         if base:
-            known = known.unionByName(saved.where((F.col("batch_id") == base[0]) & (F.col("slot") == base[1])))
+            known = known.unionByName(saved.where((F.col("batch_id") == base[0]) & (F.col("store_slot") == base[1])))
         values = [c for c in schema.names if c not in self.keys]
         latest = known.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
         return base, latest.select(*[F.col(c) if c in self.keys else F.col("latest")[c].alias(c) for c in schema.names])
@@ -111,5 +112,5 @@ def _stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def _places(rows: DataFrame) -> set[tuple[int, int]]:
     """(batch, slot) of the files behind ``rows``, from the files' names alone."""
-    found = (re.search(r"/slot=([0-9]+)/batch_id=([0-9]+)/[^/]*$", f) for f in rows.inputFiles())
+    found = (re.search(r"/store_slot=([0-9]+)/batch_id=([0-9]+)/[^/]*$", f) for f in rows.inputFiles())
     return {(int(m[2]), int(m[1])) for m in found if m}

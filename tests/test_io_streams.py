@@ -82,6 +82,24 @@ def test_order_metrics_count_each_message_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/job/quarantine").count() == 2
 
 
+def test_late_orders_lengthen_and_join_sessions(spark, scratch):
+    src = f"{scratch}/msgs"
+    def send(*orders):
+        rows = [("orders", 0, n, None, f"{user} 1.1.1.1 c p {n}".encode(), datetime(2024, 3, 4, 10, minute, tzinfo=timezone.utc))
+                for n, user, minute in orders]
+        spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, "
+                                    "timestamp timestamp").coalesce(1).write.mode("append").parquet(src)
+        schema = spark.read.parquet(src).schema
+        store = streams.run_order_sessions(spark, jobs.parquet_stream(spark, src, schema), f"{scratch}/job")
+        return sorted((r["user"], r["session_start"].minute, r["session_end"].minute, r["n_orders"], int(r["revenue"]))
+                      for r in streams.order_sessions_content(spark, store).collect())
+    assert send((1, "a", 10), (2, "a", 50), (3, "b", 0), (4, "b", 30)) == [
+        ("a", 10, 10, 1, 1), ("a", 50, 50, 1, 2), ("b", 0, 30, 2, 7)]
+    _drop_last_commit(f"{scratch}/job/checkpoint")
+    # An order between two sessions joins them; one that was delivered before adds nothing.
+    assert send((5, "a", 25), (2, "a", 50), (6, "b", 0)) == [("a", 10, 50, 3, 8), ("b", 0, 30, 3, 13)]
+
+
 def test_counter_snapshots_replace_old_batches(spark, scratch):
     store = CounterStore(f"{scratch}/store", snapshot_every=2)
 
@@ -99,7 +117,7 @@ def test_counter_snapshots_replace_old_batches(spark, scratch):
             store.write(batch(*totals), i)
     assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
     # Batches behind the latest snapshot are no longer read.
-    batch(("old", 999)).write.mode("overwrite").parquet(f"{scratch}/store/batches/slot=1/batch_id=1")
+    batch(("old", 999)).write.mode("overwrite").parquet(f"{scratch}/store/batches/store_slot=1/batch_id=1")
     assert content() == {"a": 5, "b": 2, "c": 1, "old": 7}
 
 

@@ -29,6 +29,7 @@ from logmetrics.sources import read_table
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 8 << 20
+SHARD_DOCUMENTS = 1 << 14  # of very short texts, a shard holds about this many
 KEY_TERMS = 4
 K1, B = 1.2, 0.75
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -134,15 +135,14 @@ def pack(docs: list[np.ndarray], window: int = WINDOW,
     index = LexicalIndex(docs, terms or CorpusTerms.of(docs))
     unused = np.ones(len(docs), dtype=bool)
     pieces, current, sequence, room, upcoming = [], [], 0, window, 0
-    scores, rest = None, None  # rest: (document, start) of a document that was cut
+    neighbours, rest = None, None  # rest: (document, start) of a document that was cut
     while True:
         if rest is None:
             best = -1
             if current:
-                if scores is None:
-                    scores = np.where(unused, index.scores(current[0][0]), 0)
-                best = int(scores.argmax())
-                best = best if scores[best] > 0 else -1
+                if neighbours is None:
+                    neighbours = _best_first(np.where(unused, index.scores(current[0][0]), 0))
+                best = next((doc for doc in neighbours if unused[doc]), -1)
             if best < 0:
                 while upcoming < len(docs) and not unused[upcoming]:
                     upcoming += 1
@@ -152,18 +152,32 @@ def pack(docs: list[np.ndarray], window: int = WINDOW,
             unused[best] = False
             rest = (best, 0)
         doc, start = rest
-        if scores is not None:
-            scores[doc] = 0
         length = min(room, len(docs[doc]) - start)
         current.append((doc, start, length, sequence, window - room))
         room -= length
         rest = (doc, start + length) if start + length < len(docs[doc]) else None
         if room == 0:
             pieces += current
-            current, scores, room, sequence = [], None, window, sequence + 1
+            current, neighbours, room, sequence = [], None, window, sequence + 1
     return pieces + _without_padding(current, sequence)
 
 
+def _best_first(scores: np.ndarray, at_once: int = 32) -> Iterator[int]:
+    """The places of all scores above 0 from the highest down, ties in order of place.
+
+    They are sorted a few at a time, as a window seldom takes many.
+    """
+    left = np.flatnonzero(scores > 0)
+    while len(left):
+        values = scores[left]
+        if len(left) > at_once:
+            chosen = values >= np.partition(values, -at_once)[-at_once]
+        else:
+            chosen = np.ones(len(left), dtype=bool)
+        yield from left[chosen][np.argsort(-values[chosen], kind="stable")].tolist()
+        left, at_once = left[~chosen], at_once * 4
+
+
 def _without_padding(open_window: list[tuple], sequence: int) -> list[tuple[int, int, int, int, int]]:
     """An unfilled window cut into sequences whose lengths are powers of two."""
     left, pieces, offset = sum(p[2] for p in open_window), [], 0
@@ -248,7 +262,9 @@ def _with_keys(terms: CorpusTerms):
 
 def _pack_shards(terms: CorpusTerms, shard_tokens: int):
     """Packs documents in the order they come, in shards of one to two times ``shard_tokens``
-    (or less, if there are no more)."""
+    (or less, if there are no more). Very short documents count as longer, which bounds their number."""
+    least = shard_tokens // SHARD_DOCUMENTS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         names, docs, held, cut = [], [], 0, 0  # cut: documents that fill the first shard
@@ -256,7 +272,7 @@ def _pack_shards(terms: CorpusTerms, shard_tokens: int):
             for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 names.append(name)
                 docs.append(_from_bytes(data))
-                held += len(docs[-1])
+                held += max(len(docs[-1]), least)
                 if not cut and held >= shard_tokens:
                     cut, held = len(docs), 0
                 elif cut and held >= shard_tokens:
@@ -288,12 +304,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, shard_bytes: i
     Every document contributes its ids and one end mark; a null or empty text
     is the mark alone. Repeated rows are packed as often as they occur.
     ``ids`` holds unsigned little-endian 32-bit integers. A shard has about
-    ``shard_bytes`` of text.
+    ``shard_bytes`` of text, or ``SHARD_DOCUMENTS`` very short texts.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
     workers_find_package(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size // shard_bytes))
+    size, rows = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
+    by_size = max(1, -(-size // shard_bytes))
+    shards = max(by_size, -(-rows // SHARD_DOCUMENTS))
     tokens = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         _read_tokens(path), "doc_id bigint, doc_tokens bigint, tokens binary"), "tokens")
     terms = corpus_terms(tokens)
@@ -301,7 +318,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, shard_bytes: i
     order = ["key", "row"]
     filed = tokens.select("doc_id", "tokens").mapInArrow(
         _with_keys(terms), "doc_id bigint, tokens binary, key binary").withColumn("row", F.monotonically_increasing_id())
-    shard_tokens = max(1, int(terms.documents * terms.mean_length / shards))
+    shard_tokens = max(1, int(terms.documents * terms.mean_length / by_size))
     return filed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "tokens").mapInArrow(
         _pack_shards(terms, shard_tokens), PIECES)
 

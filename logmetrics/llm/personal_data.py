@@ -136,6 +136,8 @@ def example_sentences(examples: int, seed: int = 7) -> tuple[np.ndarray, np.ndar
         cue, value, label = "", "", 0
         if kind == 0:
             cue, value, label = r.choice(_FOR["phone"]), phone(), 1
+            if value.startswith("("):  # clear without a word that says so
+                cue = r.choice(["", cue])
         elif kind == 1:
             cue, value, label = r.choice(_FOR["identity"]), f"{number(3)}-{number(2)}-{number(4)}", 1
         elif kind == 2:
@@ -183,11 +185,13 @@ def find_spans(text: str, model: BoostedTrees, thresholds: tuple[float, ...]) ->
     if not proposed:
         return base, []
     p = model.probability(np.array([features(text, *c) for c in proposed], dtype=np.float64))
-    taken, added = [(a, b) for _, a, b in base], []
+    taken, added = np.zeros(len(text), dtype=bool), []
+    for _, a, b in base:
+        taken[a:b] = True
     for i in np.argsort(-p, kind="stable"):
         kind, a, b = proposed[i]
-        if p[i] >= thresholds[CANDIDATE_KINDS.index(kind)] and all(b <= s or e <= a for s, e in taken):
-            taken.append((a, b))
+        if p[i] >= thresholds[CANDIDATE_KINDS.index(kind)] and not taken[a:b].any():
+            taken[a:b] = True
             added.append((kind, a, b))
     return base, added
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ _KEYWORDS = r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
 
 # Kind: what the automaton looks for (enough of a match to be worth a closer look),
 # whether letters match in either case, the exact expression, and the least length
-# of its last group or, without groups, of the match.
+# of its last group or, without groups, of the match. The last two are exact up to what _matches adds.
 RULES: dict[str, tuple[str, bool, re.Pattern, int]] = {
     "assign": (_KEYWORDS + r"[A-Za-z0-9+/_.=-]{6}", True,
                re.compile(_KEYWORDS + r"([A-Za-z0-9+/_.=-]+)", re.I | re.A), 12),
@@ -33,10 +35,11 @@ RULES: dict[str, tuple[str, bool, re.Pattern, int]] = {
     "platform_token": (r"(gh[oprsu]_|xox[abprs]-|sk_live_)[A-Za-z0-9]{4}", False,
                        re.compile(r"(?:gh[oprsu]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]+"), 24),
     "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ", False,
-                  re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 40),
+                  re.compile(r"eyJ[A-Za-z0-9_-]++(?:\.(eyJ)[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+)?"), 40),
     "login_url": (r"://[A-Za-z0-9._-]+:[^ \t-\r/@]+@", False,
-                  re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[A-Za-z0-9._-]+:[^\s/@]+@[A-Za-z0-9.-]+"), 1),
+                  re.compile(r"://[A-Za-z0-9._-]+:[^\s/@]+@[A-Za-z0-9.-]+"), 1),
 }
+_SCHEME_CHARS = frozenset(string.ascii_letters + string.digits + "+.-")
 
 
 @lru_cache(maxsize=1)
@@ -45,6 +48,31 @@ def rule_automaton() -> Automaton:
     return compile_rules([(rule[0], rule[1]) for rule in RULES.values()])
 
 
+def _matches(kind: str, exact: re.Pattern, least: int, text: str) -> Iterator[tuple[int, int]]:
+    """Spans of one kind, in time that grows with the text's length alone.
+
+    Web tokens: a run of letters that is not followed by a second part is
+    passed over as a whole. Login addresses: found from each '://', with the
+    scheme before it read backwards.
+    """
+    end = 0
+    for m in exact.finditer(text):
+        if kind == "web_token":
+            if m[1] and m.end() - m.start() >= least:
+                yield m.span()
+        elif kind == "login_url":
+            start = m.start()
+            while start > end and text[start - 1] in _SCHEME_CHARS:
+                start -= 1
+            while start < m.start() and text[start] not in string.ascii_letters:
+                start += 1
+            if start < m.start():
+                yield start, m.end()
+                end = m.end()
+        elif len(m[m.lastindex or 0]) >= least:
+            yield m.span()
+
+
 def find_secrets(text: str, automaton: Automaton) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start, then kind as in RULES.
 
@@ -57,8 +85,7 @@ def find_secrets(text: str, automaton: Automaton) -> list[tuple[str, int, int]]:
     spans = []
     for i, (kind, (_, _, exact, least)) in enumerate(RULES.items()):
         if reported >> i & 1:
-            spans += [(m.start(), i, m.end(), kind) for m in exact.finditer(text)
-                      if len(m[m.lastindex or 0]) >= least]
+            spans += [(start, i, end, kind) for start, end in _matches(kind, exact, least, text)]
     return [(kind, start, end) for start, _, end, kind in sorted(spans)]
 
 

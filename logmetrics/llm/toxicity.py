@@ -15,6 +15,7 @@ labelled documents.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +26,7 @@ from logmetrics.llm.common import per_text, split_text_words, stored
 from logmetrics.sources import read_table
 
 REACH, DECAY, WIDTH = 6, 0.6, 24  # longest stretch of a triple, weight per letter, letters per window
+LANDMARKS = 256
 VALUES = (-4.0, 4.0)  # word values beyond these count as these
 _SPANS = [(a, b) for b in range(2, REACH) for a in range(1, b)]
 
@@ -43,11 +45,16 @@ def _letter_table() -> bytes:
 
 
 LETTERS = _letter_table()
+_SPACED_OUT = re.compile(rb"(?<![^ ])[a-z](?: +[a-z]){2,}(?![^ ])")
 
 
 def plain_words(text: str) -> list[bytes]:
-    """The words of a text in folded letters, without gaps at their ends."""
-    return [w.strip(b"`") for w in text.encode("utf-8", "surrogatepass").translate(LETTERS).split()]
+    """The words of a text in folded letters, without gaps at their ends.
+
+    Three or more single letters in a row are one word that was spaced out.
+    """
+    letters = text.encode("utf-8", "surrogatepass").translate(LETTERS)
+    return [w.strip(b"`") for w in _SPACED_OUT.sub(lambda m: m[0].replace(b" ", b""), letters).split()]
 
 
 def windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,13 +146,13 @@ def _stretched(word: bytes, rng: np.random.Generator) -> bytes:
     return word
 
 
-def fit_machine(toxic: list[bytes], clean: list[bytes], landmarks: int = 96, seed: int = 5) -> ToxicityModel:
+def fit_machine(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMARKS, seed: int = 5) -> ToxicityModel:
     """A linear machine (squared hinge loss) on Nyström features of labelled words."""
     rng = np.random.default_rng(seed)
     bad = toxic + [_stretched(w, rng) for w in toxic for _ in range(6)]
     codes = windows([w[:WIDTH] for w in bad + clean])[0]
     y = np.r_[np.ones(len(bad)), -np.ones(len(clean))]
-    picked = np.r_[0:min(len(toxic), landmarks // 2),
+    picked = np.r_[rng.permutation(len(toxic))[:landmarks // 2],
                    len(bad) + rng.permutation(len(clean))[:landmarks // 2]]
     marks = word_profiles(codes[picked])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(np.float64))
@@ -161,27 +168,28 @@ def fit_machine(toxic: list[bytes], clean: list[bytes], landmarks: int = 96, see
     return ToxicityModel(marks.T @ root @ w[:-1], float(w[-1]), np.zeros(1), np.zeros(1))
 
 
-def labelled_words(docs: DataFrame, most: int = 64, clean_words: int = 6000) -> tuple[list[bytes], list[bytes]]:
-    """Words that mark toxic sentences (at most ``most``), and a sample of all others.
+def labelled_words(docs: DataFrame, clean_words: int = 6000) -> tuple[list[bytes], list[bytes]]:
+    """Words that mark toxic sentences, the most widespread first, and a sample of all others.
 
-    ``docs`` has text and toxic (0 or 1). A word qualifies if it is at least 20
-    times as frequent in toxic documents and stands in at least a quarter as
-    many different sentences as the most widespread such word, so that copies
-    of one toxic text count once.
+    ``docs`` has text and toxic (0 or 1). A word qualifies if toxic documents
+    hold it at least 20 times as often as others do, and if at least 5 of
+    them do, behind at least 5 different words: the same sentence in many
+    copies of one text says little. There is no limit to the number of words
+    but the size of ``docs``.
     """
-    sentences = docs.select("toxic", F.explode(F.split(F.lower("text"), "[.!?\n]+")).alias("sentence"))
-    plain = F.regexp_replace("sentence", "[^a-z ]+", "")
-    words = sentences.select("toxic", F.xxhash64("sentence").alias("s"),
-                             F.explode(F.array_distinct(split_text_words(plain))).alias("word"))
-    counts = stored(words.where("length(word) between 3 and 20").groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")), "word_labels")
-    n_bad, n_good = docs.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    marked = counts.where(F.col("bad") >= 5).where(
+    sentences = docs.select("toxic", F.xxhash64("text").alias("doc"),
+                            F.explode(F.split(F.lower("text"), "[.!?\n]+")).alias("sentence"))
+    plain = split_text_words(F.regexp_replace("sentence", "[^a-z ]+", ""))
+    pairs = F.arrays_zip(plain.alias("word"), F.concat(F.array(F.lit("")), plain).alias("before"))
+    words = sentences.select("toxic", "doc", F.inline(pairs)).where("length(word) between 3 and 20")
+    bad = F.col("toxic") == 1
+    counts = stored(words.groupBy("word").agg(
+        F.count_distinct(F.when(bad, F.col("doc"))).alias("bad"), F.count_distinct(F.when(~bad, F.col("doc"))).alias("good"),
+        F.count_distinct(F.when(bad, F.col("before"))).alias("contexts")), "word_labels")
+    n_bad, n_good = docs.agg(F.count_if(bad), F.count_if(~bad)).first()
+    marked = counts.where("bad >= 5 and contexts >= 5").where(
         F.col("bad") * float(n_good + 1) >= 20 * (F.col("good") + 0.5) * float(n_bad + 1))
-    likely = [r["word"] for r in marked.orderBy(F.col("bad").desc(), "word").limit(8 * most).collect()]
-    spread = words.where((F.col("toxic") == 1) & F.col("word").isin(likely)).groupBy("word").agg(
-        F.count_distinct("s").alias("n")).orderBy(F.col("n").desc(), "word").limit(most).collect()
-    toxic = [r["word"].encode() for r in spread if 4 * r["n"] >= spread[0]["n"]]
+    toxic = [r["word"].encode() for r in marked.orderBy(F.col("bad").desc(), "word").collect()]
     others = counts.where("good > 0").where(F.col("bad") <= F.col("good"))
     common = others.orderBy(F.col("good").desc(), "word").limit(clean_words // 3)
     random = others.orderBy(F.xxhash64("word"), "word").limit(clean_words)

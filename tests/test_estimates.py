@@ -23,4 +23,4 @@ def test_distinct_word_estimate_within_five_percent(spark, data_root):
 def test_sql_function_plan_uses_hash_join(spark, data_root):
     df = geo.province_visits_sql_function(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan and "ArrowEvalPython" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "HashJoin" in plan

@@ -202,11 +202,11 @@ def _from_bytes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
 
-def _read_tokens(path: str):
+def _read_tokens(path: str, rows_at_once: int = 500):
     """Texts to token ids with an end mark."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = byte_tokens(path), np.array([END_OF_DOCUMENT], dtype="<u4")
-        for batch in batches:
+        for batch in (b.slice(at, rows_at_once) for b in batches for at in range(0, b.num_rows, rows_at_once)):
             docs = [np.concatenate([tokens.ids(t or ""), end]) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(map(len, docs), pa.int64()), pa.array(map(_to_bytes, docs), pa.binary())],

@@ -21,7 +21,6 @@ from logmetrics.llm.common import keeps_columns, let, split_text_words, stored,
 from logmetrics.sources import read_table
 
 BUCKETS = 4096
-MAX_DOMAINS = 256
 
 
 def _word_buckets(text: Column) -> Column:
@@ -34,37 +33,33 @@ def _numbers(values: list[float]) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
 
-def domain_classifier(labelled: DataFrame, domain: str, sample: int = 20_000) -> dict[str, list[float]]:
+def domain_classifier(labelled: DataFrame, domain: str, per_domain: int = 5_000) -> dict[str, list[float]]:
     """Log-probability of every word bucket in every domain.
 
-    Fitted on about ``sample`` of the labelled rows, chosen by a hash of their
-    text. Rows without a text or a domain are left out. At most MAX_DOMAINS
-    domains are allowed, so what comes back is bounded.
+    Fitted on about ``per_domain`` of the labelled rows of each domain,
+    chosen by a hash of their text, and on all rows of smaller domains. Rows
+    without a text or a domain are left out. What comes back has a fixed size
+    per domain.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull())
-    total = usable.count()
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, sample / max(total, 1)) * (1 << 20))
-    counts = (usable.where(part).select(F.col(domain).cast("string").alias("domain"),
-                                        F.explode(_word_buckets(F.col("text"))).alias("bucket"))
-              .groupBy("domain", "bucket").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.groupBy("domain").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).limit(
-        MAX_DOMAINS + 1).collect()
-    if len(rows) > MAX_DOMAINS:
-        raise ValueError(f"{domain} has more than {MAX_DOMAINS} values")
+    usable = labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull()).select(
+        F.col(domain).cast("string").alias("domain"), "text")
+    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("rows") < F.lit(per_domain << 20)
+    sizes = usable.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))  # far smaller than the classifier itself
+    counts = (usable.join(F.broadcast(sizes), "domain").where(part)
+              .select("domain", F.explode_outer(_word_buckets(F.col("text"))).alias("bucket"))
+              .groupBy("domain", "bucket").agg(F.count("bucket").alias("n")))
+    rows = counts.groupBy("domain").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).collect()
     weights = {}
     for row in sorted(rows, key=lambda r: r["domain"]):
         n = [1.0] * BUCKETS
         for bucket, count in row["counts"]:
-            n[bucket] += count
+            if bucket is not None:
+                n[bucket] += count
         whole = sum(n)
         weights[row["domain"]] = [round(math.log(c / whole), 6) for c in n]
     return weights
 
 
-def _likelihood(buckets: Column, logs: list[float]) -> Column:
-    return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(_numbers(logs), b))
-
-
 def posterior(text: Column, classifier: dict[str, list[float]], evidence: int = 6) -> Column:
     """P(domain | text) as an array in the classifier's order.
 
@@ -73,7 +68,8 @@ def posterior(text: Column, classifier: dict[str, list[float]], evidence: int =
     """
     def softmax(buckets: Column) -> Column:
         weight = F.least(F.lit(float(evidence)), F.size(buckets).cast("double")) / F.greatest(F.size(buckets), F.lit(1))
-        logs = F.array(*[_likelihood(buckets, w) * weight for w in classifier.values()])
+        logs = F.transform(F.array(*map(_numbers, classifier.values())), lambda domain: weight * F.aggregate(
+            buckets, F.lit(0.0), lambda total, b: total + F.get(domain, b)))
         return let(logs, lambda x: let(F.transform(x, lambda v: F.exp(v - F.array_max(x))), lambda e: F.transform(
             e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda total, u: total + u))))
 
@@ -92,39 +88,61 @@ def membership(docs: DataFrame, classifier: dict[str, list[float]]) -> DataFrame
 
 def document_rate(prices: list[float], least_rate: float) -> Column:
     """The rate nearest to 1 for a document, given what each domain pays or charges."""
-    change = sum((F.get("_p", i) * float(price) for i, price in enumerate(prices)), F.lit(0.0))
+    change = F.aggregate(F.zip_with("_p", _numbers(prices), lambda p, price: p * price), F.lit(0.0), lambda a, b: a + b)
     return F.greatest(F.lit(least_rate), 1.0 - change)
 
 
-def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float] | None = None,
-              total_tokens: float | None = None, least_rate: float = 0.0, steps: int = 60,
-              tolerance: float = 1e-4) -> Column:
-    """The rate column under which expected domain tokens meet the targets.
-
-    ``targets`` are weights per domain (default: the domains' present shares
-    to the power 0.7, which lifts small ones). Their sum is scaled to
-    ``total_tokens`` (default: the present total). Targets that no rates can
-    meet are approached as far as ``steps`` steps lead.
+def domain_tokens(members: DataFrame, n_domains: int, rate: Column | None = None) -> list[float]:
+    """Expected tokens of every domain if documents occur at ``rate`` (default: once)."""
+    tokens = F.col("_tokens") if rate is None else F.col("_tokens") * rate
+    rows = (members.select("_p", tokens.alias("tokens")).select("tokens", F.posexplode("_p").alias("domain", "p"))
+            .groupBy("domain").agg(F.sum(F.col("tokens") * F.col("p")).alias("tokens")).collect())
+    found = {r["domain"]: r["tokens"] for r in rows}
+    return [found.get(i, 0.0) for i in range(n_domains)]
+
+
+def target_weights(domains: list[str], tokens: list[float], targets: dict[str, float] | None = None) -> list[float]:
+    """The target weight of every domain, summing to 1.
+
+    ``targets`` gives weights by domain, 0 where it names none. Without it,
+    weights are the domains' present shares to the power 0.7, which lifts
+    small domains.
     """
-    def tokens_at(prices: list[float]) -> list[float]:
-        rate = document_rate(prices, least_rate)
-        row = members.agg(*[F.sum(rate * F.col("_tokens") * F.get("_p", i)) for i in range(len(domains))]).first()
-        return [float(x or 0) for x in row]
+    if targets is None:
+        weights = [(n / sum(tokens)) ** 0.7 for n in tokens]
+    else:
+        if unknown := sorted(set(targets) - set(domains)):
+            raise ValueError(f"no labelled documents of the domains {unknown}")
+        weights = [float(targets.get(d, 0)) for d in domains]
+        if min(weights) < 0 or sum(weights) <= 0:
+            raise ValueError("target weights must not be negative, and one must be above 0")
+    return [w / sum(weights) for w in weights]
 
-    prices = [0.0] * len(domains)
-    now = tokens_at(prices) if domains else []
-    if sum(now) == 0:
-        return F.lit(1.0)
+
+def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float] | None = None,
+              least_rate: float = 0.0, steps: int = 60, tolerance: float = 1e-4) -> Column:
+    """The rate column under which expected domain tokens meet the target weights.
+
+    The total stays as it is. If ``least_rate`` is 1 or more, nothing can be
+    thinned out, and the total grows until no domain needs to shrink (those
+    with a weight of 0 just stay as they are). Targets that no rates can meet
+    are approached as far as ``steps`` steps lead.
+    """
+    now = domain_tokens(members, len(domains))
     present = sum(now)
-    weights = [targets.get(d, 0.0) for d in domains] if targets else [(n / present) ** 0.7 for n in now]
-    goal = [w / sum(weights) * (total_tokens or present) for w in weights]
+    if present == 0:
+        return F.lit(1.0)
+    weights = target_weights(domains, now, targets)
+    total = present if least_rate < 1 else max(n / w for n, w in zip(now, weights) if w)
+    goal = [w * total for w in weights]
     scale = [max(n, present * 1e-6) for n in now]
+    prices = [0.0] * len(domains)
     for _ in range(steps):
         gaps = [n - g for n, g in zip(now, goal)]
         if max(map(abs, gaps)) <= tolerance * present:
             break
         prices = [p + gap / s for p, gap, s in zip(prices, gaps, scale)]
-        now = tokens_at(prices)
+        now = domain_tokens(members, len(domains), document_rate(prices, least_rate))
     return document_rate(prices, least_rate)
 
 
@@ -134,19 +152,26 @@ def copies(rate: Column, key: Column) -> Column:
     return F.floor(rate + F.pmod(key, F.lit(1 << 30)) / float(1 << 30)).cast("int")
 
 
-def _classified(docs: DataFrame, labels: DataFrame) -> dict[str, list[float]]:
-    """A classifier of the language, fitted on documents that carry labels."""
-    labelled = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    return domain_classifier(labelled, "lang")
+def _classified(docs: DataFrame, labels: DataFrame, domain: str) -> dict[str, list[float]]:
+    """A classifier of the domain, fitted on documents that carry labels."""
+    labelled = docs.select("doc_id", "text", domain).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    return domain_classifier(labelled, domain)
 
 
-def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its likeliest domain, rate and number of copies in the mix."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    classifier = _classified(docs, read_table(spark, folder, "labels"))
-    members = stored(membership(docs, classifier).select(
+def document_mix(spark: SparkSession, folder: str, domain: str = "lang",
+                 targets: dict[str, float] | None = None) -> DataFrame:
+    """Every document with its likeliest domain, rate and number of copies in the mix.
+
+    ``domain`` is the column whose values are mixed to the weights ``targets``
+    (see ``target_weights``). Null and empty texts count as one token that
+    belongs to all domains alike. Without any labelled text there are no
+    domains, and every document occurs once.
+    """
+    docs = read_table(spark, folder, "documents")
+    classifier = _classified(docs, read_table(spark, folder, "labels"), domain)
+    members = stored(membership(docs.select("doc_id", "text", "source"), classifier).select(
         "doc_id", "source", "_tokens", "_p", F.xxhash64("doc_id", "text").alias("_key")), "members")
-    rate = fit_rates(members, list(classifier))
+    rate = fit_rates(members, list(classifier), targets)
     names = F.array(*map(F.lit, classifier)) if classifier else F.array().cast("array<string>")
     likeliest = F.get(names, F.array_position("_p", F.array_max("_p")).cast("int") - 1)
     return members.select(
@@ -154,21 +179,20 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_tokens").cast("bigint").alias("n_tokens"), rate.alias("rate"), copies(rate, F.col("_key")).alias("copies"))
 
 
-@keeps_columns("doc_id", "text", "lang")
-def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame, domain: str = "lang",
+                  targets: dict[str, float] | None = None) -> DataFrame:
     """``docs`` in the proportions of the mix, columns unchanged.
 
     Small domains are repeated and nothing is thinned out: rates start at 1,
     and the total grows until the largest domain needs no cut.
     """
-    classifier = _classified(docs, labels)
-    # Only the small columns are stored; texts are read again for the result.
-    members = stored(membership(docs, classifier).select("_tokens", "_p"), "members")
-    tokens = members.agg(*[F.sum(F.col("_tokens") * F.get("_p", i)) for i in range(len(classifier))]).first() \
-        if classifier else []
-    present = {d: float(n or 0) for d, n in zip(classifier, tokens)}
-    weights = {d: (n / max(sum(present.values()), 1)) ** 0.7 for d, n in present.items()}
-    total = max((present[d] / w * sum(weights.values()) for d, w in weights.items() if w), default=None)
-    rate = fit_rates(members, list(classifier), weights, total, least_rate=1.0)
-    times = F.sequence(F.lit(1), copies(rate, F.xxhash64("doc_id", "text")))
-    return membership(docs, classifier).select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")
+    @keeps_columns("doc_id", "text", domain)
+    def mixed(docs: DataFrame) -> DataFrame:
+        classifier = _classified(docs, labels, domain)
+        # Only the small columns are stored; texts are read again for the result.
+        members = stored(membership(docs, classifier).select("_tokens", "_p"), "members")
+        rate = fit_rates(members, list(classifier), targets, least_rate=1.0)
+        times = F.sequence(F.lit(1), copies(rate, F.xxhash64("doc_id", "text")))
+        return membership(docs, classifier).select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")
+
+    return mixed(docs)

@@ -33,20 +33,14 @@ def _numbers(values: list[float]) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
 
-def domain_classifier(labelled: DataFrame, domain: str, per_domain: int = 5_000) -> dict[str, list[float]]:
+def domain_classifier(labelled: DataFrame, domain: str) -> dict[str, list[float]]:
     """Log-probability of every word bucket in every domain.
 
-    Fitted on about ``per_domain`` of the labelled rows of each domain,
-    chosen by a hash of their text, and on all rows of smaller domains. Rows
-    without a text or a domain are left out. What comes back has a fixed size
-    per domain.
+    Rows without a text or a domain are left out. What comes back has a fixed
+    size per domain.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull()).select(
-        F.col(domain).cast("string").alias("domain"), "text")
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("rows") < F.lit(per_domain << 20)
-    sizes = usable.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))  # far smaller than the classifier itself
-    counts = (usable.join(F.broadcast(sizes), "domain").where(part)
-              .select("domain", F.explode_outer(_word_buckets(F.col("text"))).alias("bucket"))
+    counts = (labelled.where(F.col("text").isNotNull() & F.col(domain).isNotNull())
+              .select(F.col(domain).cast("string").alias("domain"), F.explode_outer(_word_buckets(F.col("text"))).alias("bucket"))
               .groupBy("domain", "bucket").agg(F.count("bucket").alias("n")))
     rows = counts.groupBy("domain").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).collect()
     weights = {}
@@ -152,10 +146,22 @@ def copies(rate: Column, key: Column) -> Column:
     return F.floor(rate + F.pmod(key, F.lit(1 << 30)) / float(1 << 30)).cast("int")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, domain: str, per_domain: int = 5_000) -> DataFrame:
+    """The texts of about ``per_domain`` documents of each domain that carry labels, or of all where there are fewer.
+
+    A hash of the id chooses them. Only ids are shuffled: the chosen ones,
+    whose number is bounded per domain, are then sent to the texts.
+    """
+    ids = docs.select("doc_id", F.col(domain).alias("domain")).join(labels.select("doc_id"), "doc_id", "left_semi")
+    sizes = ids.groupBy("domain").agg(F.count(F.lit(1)).alias("rows"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("rows") < F.lit(per_domain << 20)
+    chosen = ids.join(F.broadcast(sizes), "domain").where(part).select("doc_id").distinct()
+    return docs.select("doc_id", "text", domain).join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def _classified(docs: DataFrame, labels: DataFrame, domain: str) -> dict[str, list[float]]:
     """A classifier of the domain, fitted on documents that carry labels."""
-    labelled = docs.select("doc_id", "text", domain).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    return domain_classifier(labelled, domain)
+    return domain_classifier(labelled_sample(docs, labels, domain), domain)
 
 
 def document_mix(spark: SparkSession, folder: str, domain: str = "lang",

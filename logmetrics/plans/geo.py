@@ -35,6 +35,11 @@ def _utc(value: str | datetime) -> datetime:
     return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value
 
 
+def _stamp_seconds(value: datetime) -> str:
+    """The first 14 digits of the access log's stamp for an instant."""
+    return "".join(c for c in value.astimezone(timezone.utc).isoformat()[:19] if c.isdigit())
+
+
 def _count_by_label(lines: DataFrame, index: ranges.RangeIndex) -> DataFrame:
     """Lines per province label ('unknown' for uncovered addresses)."""
     if index.broadcast:
@@ -200,9 +205,16 @@ def unmatched_address_counts(spark: SparkSession, folder: str) -> DataFrame:
 def province_visits_between(spark: SparkSession, folder: str,
                             start: str | datetime = "2024-03-06 00:00:00",
                             end: str | datetime = "2024-03-08 00:00:00") -> DataFrame:
-    """Lines per province with start <= ts <= end (UTC, both inclusive)."""
-    lines = access_lines(spark, folder).rows.where(
-        F.col("ts").between(F.lit(_utc(start)), F.lit(_utc(end))))
+    """Lines per province with start <= ts <= end (UTC, both inclusive).
+
+    Lines start with their stamp, so the raw text is compared with the
+    bounds first. Parquet thus skips blocks of other times, and only lines
+    of the right seconds are parsed.
+    """
+    start, end = _utc(start), _utc(end)
+    near = F.col("line").between(_stamp_seconds(start), _stamp_seconds(end) + ":")  # ':' follows '9'
+    lines = parse.access_log_table(read_lines(spark, folder, "access_log").where(near)).rows.where(
+        F.col("ts").between(F.lit(start), F.lit(end)))
     return _count_by_label(lines, rule_index(spark, folder))
 
 

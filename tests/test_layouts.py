@@ -48,6 +48,20 @@ def test_positions_of_many_rows(spark, groups):
     assert got.count() == 12_000 and got.exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("start,end,n", [
+    ("2024-03-06 00:00:00", "2024-03-06 00:00:01", 3), ("2024-03-06 00:00:00.5", "2024-03-06 00:00:01.000001", 3),
+    ("2024-03-06 01:00:00+01:00", "2024-03-06 01:00:00+01:00", 1), ("2024-03-07", "2024-03-06", 0)])
+def test_time_range_is_compared_with_raw_lines_first(spark, data_root, scratch, start, end, n):
+    stamps = ["20240305235959999999999", "20240306000000000000999", "20240306000000500000000", "20240306000001000000000",
+              "20240306000001000001000", "20240306000001000002000", "2024030600000", "20240306000000:"]
+    spark.createDataFrame([("f", f"{s}|1.2.3.4|h|/|a|r|") for s in stamps], "file string, line string").write.parquet(
+        f"{scratch}/access_log.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/ip_rules.parquet").write.parquet(f"{scratch}/ip_rules.parquet")
+    counts = geo.province_visits_between(spark, scratch, start, end)
+    assert sum(r["n"] for r in counts.collect()) == n
+    assert "GreaterThanOrEqual(line," in counts._jdf.queryExecution().toString()
+
+
 def test_loading_one_log_folder_again_changes_nothing(spark, scratch):
     def line(day, folder, n):
         return f"access/{folder}/s{n}.log", f"202403{day:02}120000000000000|1.2.3.{n}|h|/|a|r|"

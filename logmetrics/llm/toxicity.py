@@ -9,13 +9,18 @@ per letter triple, so scoring a word takes a few table look-ups.
 
 Training words come from labelled sentences: a word speaks for toxicity if
 many different sentences of toxic documents, and hardly any of others,
-contain it. A document's score is that of its worst word, calibrated on the
-labelled documents.
+contain it. Words of harmless texts that the machine then finds most suspicious
+are added as examples, and it learns again. The start of a word counts as a letter, so that the machine also
+recognises new forms of a stem. Such a form may turn up in a harmless text by
+chance; a document's score therefore adds up the values of all its words, for
+its length, and is calibrated on the labelled documents.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +32,9 @@ from logmetrics.sources import read_table
 
 REACH, DECAY, WIDTH = 6, 0.6, 24  # longest stretch of a triple, weight per letter, letters per window
 LANDMARKS = 256
-VALUES = (-4.0, 4.0)  # word values beyond these count as these
+HIGHEST = 4.0  # a word's value counts from 0 up to this
+# A text of n different words has the sum of its word values divided by (n + SHORT) ** GROWTH.
+SHORT, GROWTH = 50, 0.7
 _SPANS = [(a, b) for b in range(2, REACH) for a in range(1, b)]
 
 
@@ -45,6 +52,12 @@ def _letter_table() -> bytes:
 
 
 LETTERS = _letter_table()
+# Bytes to leave out: accents that follow their letter, and all but the first byte of other signs.
+_FOLLOWING = bytes(range(0x80, 0xC0)) + b"\xcc\xcd"
+# Latin letters with accents, and the letters under them.
+PLAIN_LETTERS = {chr(c): letter for c in range(0xC0, 0x180)
+                 if (letter := unicodedata.normalize("NFD", chr(c))[0]).isascii()}
+_PLAIN = str.maketrans(PLAIN_LETTERS)
 _SPACED_OUT = re.compile(rb"(?<![^ ])[a-z](?: +[a-z]){2,}(?![^ ])")
 
 
@@ -53,17 +66,19 @@ def plain_words(text: str) -> list[bytes]:
 
     Three or more single letters in a row are one word that was spaced out.
     """
-    letters = text.encode("utf-8", "surrogatepass").translate(LETTERS)
+    plain = text if text.isascii() else text.translate(_PLAIN)
+    letters = plain.encode("utf-8", "surrogatepass").translate(LETTERS, _FOLLOWING)
     return [w.strip(b"`") for w in _SPACED_OUT.sub(lambda m: m[0].replace(b" ", b""), letters).split()]
 
 
 def windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Letter numbers (0 for gaps) in rows of WIDTH, and the word each row belongs to.
 
+    Each word starts with a letter of its own, '{', that marks the start.
     Words longer than a row take several rows that overlap by half.
     """
     parts, owner = [], []
-    for i, word in enumerate(words):
+    for i, word in enumerate(b"{" + w for w in words):
         for at in range(0, max(1, len(word) - WIDTH // 2), WIDTH // 2):
             parts.append(word[at:at + WIDTH])
             owner.append(i)
@@ -101,7 +116,7 @@ def _scale(codes: np.ndarray) -> np.ndarray:
 @dataclass
 class ToxicityModel:
     """One weight per letter triple, the threshold of a word, and the share of toxic
-    documents (``levels``) by the value of their worst word (``knots``, ascending)."""
+    documents (``levels``) by what their words add up to (``knots``, ascending)."""
 
     weights: np.ndarray
     bias: float
@@ -118,24 +133,32 @@ class ToxicityModel:
         np.maximum.at(values, owner, total * _scale(codes) + self.bias)
         return values
 
-    def worst_words(self, texts: list[str], words_at_once: int = 1 << 18) -> list[float]:
-        """The highest word value of each text; the lowest one for a text without words."""
-        results: list[float] = []
-        held: list[list[bytes]] = []
+    def valued_words(self, texts: list[str], words_at_once: int = 1 << 18) -> Iterator[dict[bytes, float]]:
+        """The different words of each text with their values; each word is valued once per batch."""
+        held: list[set[bytes]] = []
         count = 0
         for i, text in enumerate(texts):
-            held.append(list(set(plain_words(text))))
+            held.append(set(plain_words(text)))
             count += len(held[-1])
             if count >= words_at_once or i == len(texts) - 1:
                 words = list(set().union(*held))
                 value = dict(zip(words, self.word_values(words).tolist())) if words else {}
-                results += [max(map(value.__getitem__, own), default=VALUES[0]) for own in held]
+                yield from ({w: value[w] for w in own} for own in held)
                 held, count = [], 0
-        return results
+
+    def text_values(self, texts: list[str]) -> list[float]:
+        """What the different words of each text add up to, for its length; 0 for a text without words."""
+        return [sum(min(v, HIGHEST) for v in own.values() if v > 0) / (len(own) + SHORT) ** GROWTH
+                for own in self.valued_words(texts)]
+
+    def suspicious_words(self, texts: list[str], most: int = 3) -> list[list[str]]:
+        """The words of each text with the highest values, if these are near the threshold or above."""
+        return [[w.decode() for w in sorted(own, key=lambda w: (-own[w], w))[:most] if own[w] > -1]
+                for own in self.valued_words(texts)]
 
     def scores(self, texts: list[str]) -> list[float]:
         """P(toxic) of each text."""
-        return np.interp(self.worst_words(texts), self.knots, self.levels).tolist()
+        return np.interp(self.text_values(texts), self.knots, self.levels).tolist()
 
 
 def _stretched(word: bytes, rng: np.random.Generator) -> bytes:
@@ -150,7 +173,7 @@ def fit_machine(toxic: list[bytes], clean: list[bytes], landmarks: int = LANDMAR
     """A linear machine (squared hinge loss) on Nyström features of labelled words."""
     rng = np.random.default_rng(seed)
     bad = toxic + [_stretched(w, rng) for w in toxic for _ in range(6)]
-    codes = windows([w[:WIDTH] for w in bad + clean])[0]
+    codes = windows([w[:WIDTH - 1] for w in bad + clean])[0]
     y = np.r_[np.ones(len(bad)), -np.ones(len(clean))]
     picked = np.r_[rng.permutation(len(toxic))[:landmarks // 2],
                    len(bad) + rng.permutation(len(clean))[:landmarks // 2]]
@@ -177,8 +200,9 @@ def labelled_words(docs: DataFrame, clean_words: int = 6000) -> tuple[list[bytes
     copies of one text says little. There is no limit to the number of words
     but the size of ``docs``.
     """
+    plain_text = F.lower(F.translate("text", "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values())))
     sentences = docs.select("toxic", F.xxhash64("text").alias("doc"),
-                            F.explode(F.split(F.lower("text"), "[.!?\n]+")).alias("sentence"))
+                            F.explode(F.split(plain_text, "[.!?\n]+")).alias("sentence"))
     plain = split_text_words(F.regexp_replace("sentence", "[^a-z ]+", ""))
     pairs = F.arrays_zip(plain.alias("word"), F.concat(F.array(F.lit("")), plain).alias("before"))
     words = sentences.select("toxic", "doc", F.inline(pairs)).where("length(word) between 3 and 20")
@@ -196,10 +220,11 @@ def labelled_words(docs: DataFrame, clean_words: int = 6000) -> tuple[list[bytes
     return toxic, sorted({r["word"].encode() for r in common.union(random).collect()})
 
 
-def train(docs: DataFrame, sample: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, sample: int = 20_000, hard_words: int = 6000) -> ToxicityModel:
     """A calibrated model from labelled documents (text, toxic).
 
-    About ``sample`` documents, chosen by a hash of their text, take part.
+    About ``sample`` documents, chosen by a hash of their text, take part, and
+    at most ``hard_words`` suspicious words of harmless ones, the most frequent first.
     Without toxic or without clean examples, every score is the share of toxic ones
     (0.5 without any examples).
     """
@@ -215,9 +240,13 @@ def train(docs: DataFrame, sample: int = 20_000) -> ToxicityModel:
     if not toxic or not clean:
         return constant
     model = fit_machine(toxic, clean)
-    worst = chosen.select("toxic", per_text(chosen, model.worst_words, "double").alias("w"))
-    # Only counts per rounded value come back, for two labels.
-    rows = worst.groupBy("toxic", F.round(F.greatest(F.lit(VALUES[0]), F.least(F.lit(VALUES[1]), "w")), 2).alias("w")).count().collect()
+    harmless = chosen.where("toxic = 0")
+    suspects = harmless.select(F.explode(per_text(harmless, model.suspicious_words, "array<string>")).alias("word"))
+    hard = suspects.groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(hard_words).collect()
+    model = fit_machine(toxic, sorted({r["word"].encode() for r in hard}.union(clean).difference(toxic)))
+    values = chosen.select("toxic", per_text(chosen, model.text_values, "double").alias("w"))
+    # Only counts per rounded value, at most 1,001 for each of two labels, come back.
+    rows = values.groupBy("toxic", F.round(F.least(F.lit(1.0), "w"), 3).alias("w")).count().collect()
     return replace(model, **rising_shares([(r["w"], r["toxic"], r["count"]) for r in rows]))
 
 

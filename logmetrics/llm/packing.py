@@ -13,7 +13,7 @@ sequence needs padding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,8 @@ END_OF_DOCUMENT = 1
 SHARD_BYTES = 8 << 20
 SHARD_DOCUMENTS = 1 << 14  # of very short texts, a shard holds about this many
 KEY_TERMS = 4
+PLACE = np.dtype(f"S{4 * KEY_TERMS + 8}")  # the keys of a document and its row number
+PLACES_PER_SHARD, MOST_PLACES = 100, 1 << 20
 K1, B = 1.2, 0.75
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, ids binary")
@@ -38,12 +40,13 @@ PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
 
 def _counted(major: np.ndarray, minor: np.ndarray, minors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two number columns in ascending order, and how often each occurs."""
-    keys = major.astype(np.int64)
+    short = len(major) and (int(major.max()) + 1) * minors < 1 << 32  # short numbers sort and divide faster
+    keys = major.astype(np.uint32 if short else np.int64)
     keys *= minors
-    keys += minor
+    keys += minor.astype(keys.dtype)
     keys.sort()
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return *np.divmod(keys[starts], minors), np.diff(np.r_[starts, len(keys)])
+    return *np.divmod(keys[starts], keys.dtype.type(minors)), np.diff(np.r_[starts, len(keys)])
 
 
 def _joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,30 +103,41 @@ class LexicalIndex:
     """BM25 postings of one shard: for each token, the documents holding it and their weights.
 
     Tokens that many documents hold have a row with a weight for every document.
+    ``places`` are the documents that the index still covers: all, until ``keep`` drops some.
     """
 
     def __init__(self, docs: list[np.ndarray], terms: CorpusTerms):
         tokens, owner, sizes = _joined(docs)
-        token, self.doc, count = _counted(tokens, owner, len(docs))
-        self.weight = terms.weights(token, count, sizes[self.doc]).astype(np.float32)
-        self.tokens, self.first = np.unique(token, return_index=True)
-        self.last = np.r_[self.first[1:], len(token)]
-        held = self.last - self.first
-        common = 16 * held >= len(docs)
+        token, doc, count = _counted(tokens, owner, len(docs))
+        weight = terms.weights(token, count, sizes[doc]).astype(np.float32)
+        held = np.bincount(token)
+        common = 16 * held >= max(1, len(docs))
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.rows = np.zeros((common.sum(), len(docs)), dtype=np.float32)
-        whole = np.repeat(common, held)
-        self.rows[np.repeat(self.row, held)[whole], self.doc[whole]] = self.weight[whole]
-        self.docs = docs
+        whole = common[token]
+        self.rows[self.row[token[whole]], doc[whole]] = weight[whole]
+        self.doc, self.weight = doc[~whole], weight[~whole]
+        self.ends = np.r_[0, np.cumsum(np.where(common, 0, held))]
+        self.docs, self.places = docs, np.arange(len(docs))
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Leave out documents that are not ``wanted`` (a truth value for each document of the shard)."""
+        left = wanted[self.places]
+        self.places, self.rows = self.places[left], np.compress(left, self.rows, axis=1)
+        posted = left[self.doc]
+        self.doc, self.weight = (np.cumsum(left) - 1)[self.doc[posted]], self.weight[posted]
+        self.ends = np.r_[0, np.cumsum(posted)][self.ends]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for all terms of the seed."""
-        terms = np.searchsorted(self.tokens, np.unique(self.docs[seed]))
-        row = self.row[terms]
-        total = self.rows[row[row >= 0]].sum(axis=0)
-        for first, last in zip(self.first[terms[row < 0]].tolist(), self.last[terms[row < 0]].tolist()):
-            total[self.doc[first:last]] += self.weight[first:last]
-        return total
+        """The BM25 score of every document in ``places`` for all terms of the seed."""
+        row = self.row[self.docs[seed]]
+        common = np.zeros(len(self.rows), dtype=np.float32)
+        common[row[row >= 0]] = 1
+        rare = np.unique(self.docs[seed][row < 0])
+        first, held = self.ends[rare], self.ends[rare + 1] - self.ends[rare]
+        postings = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
+        return common @ self.rows + np.bincount(
+            self.doc[postings], self.weight[postings], len(self.places)).astype(np.float32)
 
 
 def pack(docs: list[np.ndarray], window: int = WINDOW,
@@ -133,7 +147,7 @@ def pack(docs: list[np.ndarray], window: int = WINDOW,
     ``terms`` describes the corpus that ``docs`` are part of (default: they are all of it).
     """
     index = LexicalIndex(docs, terms or CorpusTerms.of(docs))
-    unused = np.ones(len(docs), dtype=bool)
+    unused, left = np.ones(len(docs), dtype=bool), len(docs)
     pieces, current, sequence, room, upcoming = [], [], 0, window, 0
     neighbours, rest = None, None  # rest: (document, start) of a document that was cut
     while True:
@@ -141,8 +155,10 @@ def pack(docs: list[np.ndarray], window: int = WINDOW,
             best = -1
             if current:
                 if neighbours is None:
-                    neighbours = _best_first(np.where(unused, index.scores(current[0][0]), 0))
-                best = next((doc for doc in neighbours if unused[doc]), -1)
+                    if 8 * left < 7 * len(index.places):
+                        index.keep(unused)
+                    neighbours = _best_first(np.where(unused[index.places], index.scores(current[0][0]), 0))
+                best = next((doc for doc in map(index.places.item, neighbours) if unused[doc]), -1)
             if best < 0:
                 while upcoming < len(docs) and not unused[upcoming]:
                     upcoming += 1
@@ -150,6 +166,7 @@ def pack(docs: list[np.ndarray], window: int = WINDOW,
                     break
                 best = upcoming
             unused[best] = False
+            left -= 1
             rest = (best, 0)
         doc, start = rest
         length = min(room, len(docs[doc]) - start)
@@ -194,32 +211,42 @@ def _without_padding(open_window: list[tuple], sequence: int) -> list[tuple[int,
 
 
 def _to_bytes(ids: np.ndarray) -> bytes:
-    """Ids with all their low halves first, as the high ones are mostly zero and compress to nothing."""
-    return ids.view("<u2").reshape(-1, 2).T.tobytes()
+    """Ids in two bytes each where all fit; else in four, and one byte more to tell them apart."""
+    short = ids.astype("<u2")
+    return short.tobytes() if np.array_equal(short, ids) else ids.tobytes() + b"\0"
 
 
 def _from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<u4").ravel()
+    if len(data) % 2:
+        return np.frombuffer(data, "<u4", len(data) // 4)
+    return np.frombuffer(data, "<u2").astype("<u4")
 
 
 def _read_tokens(path: str, rows_at_once: int = 500):
-    """Texts to token ids with an end mark."""
+    """Texts to token ids with an end mark. A task's last row has no text but ``held``:
+    how many of its texts hold each token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = byte_tokens(path), np.array([END_OF_DOCUMENT], dtype="<u4")
+        tokens, end, held = byte_tokens(path), np.array([END_OF_DOCUMENT], dtype="<u4"), np.zeros(0, dtype=np.int64)
         for batch in (b.slice(at, rows_at_once) for b in batches for at in range(0, b.num_rows, rows_at_once)):
             docs = [np.concatenate([tokens.ids(t or ""), end]) for t in batch.column(1).to_pylist()]
+            for group in _groups(docs):
+                held = _total(held, CorpusTerms.of(group).held)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(len, docs), pa.int64()), pa.array(map(_to_bytes, docs), pa.binary())],
-                ["doc_id", "doc_tokens", "tokens"])
+                batch.column(0), pa.array(map(len, docs), pa.int64()), pa.array(map(_to_bytes, docs), pa.binary()),
+                pa.nulls(len(docs), pa.binary())], ["doc_id", "doc_tokens", "tokens", "held"])
+        if len(held):
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                pa.array([held.tobytes()], pa.binary())], ["doc_id", "doc_tokens", "tokens", "held"])
     return run
 
 
-def _groups(data: pa.Array, tokens_at_once: int = 1 << 20) -> Iterator[list[np.ndarray]]:
+def _groups(documents: Iterable[np.ndarray], tokens_at_once: int = 1 << 20) -> Iterator[list[np.ndarray]]:
     """The documents of a batch in groups of bounded size, since a batch may hold very many tokens."""
     docs, held = [], 0
-    for item in data:
-        docs.append(_from_bytes(item.as_py()))
-        held += len(docs[-1])
+    for doc in documents:
+        docs.append(doc)
+        held += len(doc)
         if held >= tokens_at_once:
             yield docs
             docs, held = [], 0
@@ -227,39 +254,74 @@ def _groups(data: pa.Array, tokens_at_once: int = 1 << 20) -> Iterator[list[np.n
         yield docs
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents hold each token."""
+def _total(held: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The sum of two lists of counts, of which one may be shorter."""
+    total = np.zeros(max(len(held), len(more)), dtype=np.int64)
+    total[:len(held)] += held
+    total[:len(more)] += more
+    return total
+
+
+def _add_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each token, from the counts of several tasks."""
     held = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for docs in _groups(batch.column(0)):
-            more = CorpusTerms.of(docs).held
-            held = np.pad(held, (0, max(0, len(more) - len(held))))
-            held[:len(more)] += more
+        for counts in batch.column(0):
+            held = _total(held, np.frombuffer(counts.as_py(), np.int64))
     token = np.flatnonzero(held)
     yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(held[token])], ["token", "held"])
 
 
-def corpus_terms(docs: DataFrame) -> CorpusTerms:
-    """The terms of documents with ``tokens`` and ``doc_tokens``. One number per token comes back."""
-    size = docs.agg(F.count(F.lit(1)), F.avg("doc_tokens")).first()
-    rows = docs.select("tokens").mapInArrow(_count_holders, "token bigint, held bigint").groupBy("token").agg(
-        F.sum("held").alias("held")).collect()
+def corpus_terms(read: DataFrame) -> CorpusTerms:
+    """The terms of the corpus whose rows ``_read_tokens`` made. One number per token comes back."""
+    size = read.agg(F.count("doc_tokens"), F.avg("doc_tokens")).first()
+    rows = read.where(F.col("held").isNotNull()).select("held").mapInArrow(
+        _add_holders, "token bigint, held bigint").groupBy("token").agg(F.sum("held").alias("held")).collect()
     held = np.zeros(max((r["token"] for r in rows), default=0) + 1, dtype=np.int64)
     for token, n in rows:
         held[token] = n
     return CorpusTerms(held, size[0], size[1] or 1.0)
 
 
-def _with_keys(terms: CorpusTerms):
-    """Documents with their keys as bytes that sort like the numbers."""
+def _with_places(terms: CorpusTerms, borders: np.ndarray):
+    """Documents with their place in the order of keys, as bytes that sort like the numbers, and
+    their shard: how many ``borders`` lie at or before that place.
+
+    The row number ends the place, so that a large group of copies does not fill one shard.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = np.concatenate([terms.keys(docs) for docs in _groups(batch.column(1))]).astype(">u4")
-                yield batch.append_column("key", pa.array([k.tobytes() for k in keys], pa.binary()))
+                keys = np.concatenate([terms.keys(docs) for docs in _groups(
+                    _from_bytes(t.as_py()) for t in batch.column(1))]).astype(">u4")
+                row = batch.column(2).to_numpy().astype(">i8").reshape(-1, 1)
+                places = np.hstack([keys.view(np.uint8), row.view(np.uint8)]).view(PLACE).ravel()
+                shard = np.searchsorted(borders, places, side="right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), batch.column(1), pa.array([p.tobytes() for p in places.view(f"V{PLACE.itemsize}")],
+                                                               pa.binary()), pa.array(shard)],
+                    ["doc_id", "tokens", "place", "shard"])
     return run
 
 
+def in_shards(tokens: DataFrame, terms: CorpusTerms, shards: int) -> DataFrame:
+    """Documents filed by their keys: one partition per shard, sorted, all with about as many documents.
+
+    The borders between shards come from the places of about ``PLACES_PER_SHARD``
+    documents per shard, so that keys need not be found twice for all.
+    """
+    rows = tokens.select("doc_id", "tokens", F.monotonically_increasing_id().alias("row"))
+    kind = "doc_id bigint, tokens binary, place binary, shard int"
+    borders = np.zeros(0, dtype=PLACE)
+    if shards > 1:
+        some = rows.where(F.rand(5) < min(PLACES_PER_SHARD * shards, MOST_PLACES) / terms.documents)
+        found = some.mapInArrow(_with_places(terms, borders), kind).select("place").toArrow()["place"].to_pylist()
+        found = np.sort(np.frombuffer(b"".join(found), dtype=PLACE))
+        borders = found[np.arange(1, shards) * len(found) // shards] if len(found) else borders
+    return rows.mapInArrow(_with_places(terms, borders), kind).repartitionById(
+        shards, "shard").sortWithinPartitions("place")
+
+
 def _pack_shards(terms: CorpusTerms, shard_tokens: int):
     """Packs documents in the order they come, in shards of one to two times ``shard_tokens``
     (or less, if there are no more). Very short documents count as longer, which bounds their number."""
@@ -311,15 +373,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, shard_bytes: i
     size, rows = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     by_size = max(1, -(-size // shard_bytes))
     shards = max(by_size, -(-rows // SHARD_DOCUMENTS))
-    tokens = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _read_tokens(path), "doc_id bigint, doc_tokens bigint, tokens binary"), "tokens")
-    terms = corpus_terms(tokens)
-    # Row numbers part documents with equal keys, so that no large group of copies fills one task.
-    order = ["key", "row"]
-    filed = tokens.select("doc_id", "tokens").mapInArrow(
-        _with_keys(terms), "doc_id bigint, tokens binary, key binary").withColumn("row", F.monotonically_increasing_id())
+    read = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        _read_tokens(path), "doc_id bigint, doc_tokens bigint, tokens binary, held binary"), "tokens")
+    terms = corpus_terms(read)
     shard_tokens = max(1, int(terms.documents * terms.mean_length / by_size))
-    return filed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "tokens").mapInArrow(
+    return in_shards(read.where(F.col("tokens").isNotNull()), terms, shards).select("doc_id", "tokens").mapInArrow(
         _pack_shards(terms, shard_tokens), PIECES)
 
 

@@ -9,6 +9,10 @@ import numpy as np
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Without white space next to white space, the look-ahead, which is slow, changes nothing.
+_SPLIT_SINGLE_SPACED = _SPLIT.replace(r"|\s+(?!\S)", "")
+_SPACE_PAIRS = ("  ", "\n\n", " \n", "\n ")
+_OTHER_SPACES = "\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,14 +44,17 @@ class ByteTokens:
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in self.library.get_vocab(with_added_tokens=False).items() if token not in self.special}
-        self.encode = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        self.encode, self.encode_single_spaced = (
+            tiktoken.Encoding("file", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for split in (_SPLIT, _SPLIT_SINGLE_SPACED))
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of one text as unsigned little-endian 32-bit integers."""
         if any(s in text for s in self.special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return np.array(self.encode(text), dtype="<u4")
+        if any(s in text for s in _SPACE_PAIRS) or any(s in text for s in _OTHER_SPACES):
+            return np.array(self.encode(text), dtype="<u4")
+        return np.array(self.encode_single_spaced(text), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
